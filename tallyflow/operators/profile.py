@@ -24,16 +24,18 @@ def approx_distinct_per_field(df: DataFrame, fields: Sequence[str] = tuple(CONTA
     pass. That pass only groups values of low-cardinality fields, so its
     shuffle is bounded by ``exact_below`` rows per field and task.
     """
-    est = df.agg(*[F.approx_count_distinct(F.col(f), rsd).alias(f) for f in fields]).first()
+    # One sketch per field over the unpivoted values: the partial aggregate
+    # keeps one register array per field and task instead of one wide row.
+    long = (df.select(*[F.col(f).cast("string").alias(f) for f in fields])
+            .unpivot([], list(fields), "field", "value"))
+    est = {r["field"]: r["n"] for r in
+           long.groupBy("field").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()}
     small = [f for f in fields if est[f] < exact_below]
     exact: dict[str, int] = {}
     if small:
-        long = (df.select(*[F.col(f).cast("string").alias(f) for f in small])
-                .unpivot([], small, "field", "value")
-                .where(F.col("value").isNotNull())
-                .distinct())
-        exact = {r["field"]: r["n"] for r in long.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(f, int(exact.get(f, 0)) if f in small else int(est[f])) for f in fields]
+        values = long.where(F.col("field").isin(small) & F.col("value").isNotNull()).distinct()
+        exact = {r["field"]: r["n"] for r in values.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(f, int(exact.get(f, 0)) if f in small else int(est.get(f, 0))) for f in fields]
     return df.sparkSession.createDataFrame(rows, "field string, n_distinct bigint")
 
 

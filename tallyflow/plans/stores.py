@@ -23,24 +23,26 @@ def offer_batches(store: ParquetStore, table: str, rows: DataFrame) -> None:
 def partial_log_sink(spark: SparkSession, tables_dir: str, table: str = "deposit_by_job") -> DataFrame:
     """Replay a stored log into an empty one, offering every stored copy of each batch.
 
-    A batch appended twice in the stored log (a retried write) is offered
-    twice here: first its first copy, then its second. The resulting log holds
-    each batch once, plus the rows without a batch id unchanged.
+    Identical stored rows of one batch are copies from a retried append. A
+    batch whose rows were stored ``m`` times is offered ``m`` times, each
+    offer holding the batch's complete (distinct) rows, as a retry resends
+    them. The resulting log holds each batch once, plus the rows without a
+    batch id unchanged.
     """
     schema = LOG_SCHEMAS[table]
-    key = [f.name for f in schema.fields if f.name not in ("batch_id",) and f.dataType.typeName() == "string"]
     stored = read_table(spark, tables_dir, table)
-    copy = F.row_number().over(Window.partitionBy("batch_id", *key).orderBy(*[c for c in schema.names]))
-    numbered = stored.withColumn("_copy", copy).persist()
+    distinct = (stored.where(F.col("batch_id").isNotNull())
+                .groupBy(*schema.names).agg(F.count(F.lit(1)).alias("_m")))
+    per_batch = distinct.withColumn("_copies", F.max("_m").over(Window.partitionBy("batch_id"))).persist()
     try:
         store = ParquetStore(spark, work_dir(spark, "partial-log"))
         store.create_if_absent(table, schema)
-        n_copies = numbered.agg(F.max("_copy")).first()[0] or 0
-        for k in range(1, int(n_copies) + 1):
-            offer = numbered.where(F.col("_copy") == k).drop("_copy")
-            if k > 1:
-                offer = offer.where(F.col("batch_id").isNotNull())
+        # Rows without a batch id are offered once each, as they are.
+        store.append(stored.where(F.col("batch_id").isNull()), table)
+        n_offers = per_batch.agg(F.max("_copies")).first()[0] or 0
+        for k in range(1, int(n_offers) + 1):
+            offer = per_batch.where(F.col("_copies") >= k).select(*schema.names)
             offer_batches(store, table, offer)
         return store.read(table, schema)
     finally:
-        numbered.unpersist()
+        per_batch.unpersist()

@@ -30,6 +30,13 @@ def header_names(lines: DataFrame) -> DataFrame:
     return first.select(F.col("file_name").alias("_hfile"), split_fields(text).alias("_names"))
 
 
+def header_index(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -> DataFrame:
+    """One row per file: for each declared field, its 1-based position in the file's header (0 if absent)."""
+    names = header_names(lines)
+    return names.select("_hfile", F.array(*[
+        F.array_position(F.col("_names"), F.lit(f.name)).cast("int") for f in schema.fields]).alias("_idx"))
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     body = lines.where(F.col("line_no") > 1).withColumn("_text", strip_line_end("line"))
     return body.where(~is_blank("_text")).withColumn("_fields", split_fields("_text"))
@@ -38,31 +45,30 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 def judged_lines(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -> DataFrame:
     """Every non-blank data line with its typed fields and ``reason`` (null when good)."""
     data = _data_lines(lines)
-    headers = header_names(lines)
-    # One header row per file: small enough that adaptive execution broadcasts it.
-    joined = data.join(headers, data["file_name"] == headers["_hfile"], "left")
-    n_fields = len(schema.fields)
-
-    def raw_field(pos: int, name: str) -> Column:
-        idx = F.when(F.col("_names").isNull(), F.lit(pos + 1)).otherwise(
-            F.array_position(F.col("_names"), F.lit(name)).cast("int"))
-        return F.when(idx > 0, F.try_element_at(F.col("_fields"), idx))
-
-    raw = {f.name: raw_field(i, f.name) for i, f in enumerate(schema.fields)}
-    int_names = [f.name for f in schema.fields if isinstance(f.dataType, T.IntegerType)]
+    # One small row per file, so adaptive execution broadcasts it; the header
+    # is resolved to positions once per file, not once per line.
+    index = header_index(lines, schema)
+    joined = data.join(index, data["file_name"] == index["_hfile"], "left")
+    names = [f.name for f in schema.fields]
+    positional = F.array(*[F.lit(i + 1) for i in range(len(names))])
+    idx = F.coalesce(F.col("_idx"), positional)
+    raw = joined.select(
+        "file_name", "line_no", "line", F.size("_fields").alias("_n"),
+        *[F.when(idx[i] > 0, F.try_element_at(F.col("_fields"), idx[i])).alias(f"_r{i}")
+          for i in range(len(names))])
     bad_number = F.lit(False)
-    for name in int_names:
-        text = raw[name]
-        bad_number = bad_number | (text.isNotNull() & (text != "") & strict_int(text).isNull())
-    reason = (F.when(F.size("_fields") != n_fields, F.lit("field_count"))
-              .when(bad_number, F.lit("number_format")))
     typed = []
-    for f in schema.fields:
+    for i, f in enumerate(schema.fields):
+        text = F.col(f"_r{i}")
         if isinstance(f.dataType, T.IntegerType):
-            typed.append(F.when(raw[f.name] != "", strict_int(raw[f.name])).alias(f.name))
+            value = strict_int(text)
+            bad_number = bad_number | (text.isNotNull() & (text != "") & value.isNull())
+            typed.append(value.alias(f.name))
         else:
-            typed.append(raw[f.name].cast(f.dataType).alias(f.name))
-    return joined.select("file_name", "line_no", "line", reason.alias("reason"), *typed)
+            typed.append(text.cast(f.dataType).alias(f.name))
+    reason = (F.when(F.col("_n") != len(names), F.lit("field_count"))
+              .when(bad_number, F.lit("number_format")))
+    return raw.select("file_name", "line_no", "line", reason.alias("reason"), *typed)
 
 
 def landing_records(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -> DataFrame:
@@ -97,7 +103,7 @@ def infer_landing_schema(lines: DataFrame, max_fields: int = len(CONTACT_FIELDS)
     head = split_fields(F.regexp_replace(F.when(header, text), f"^{BOM}", ""))
     prepared = lines.select(F.col("file_name"), header.alias("_is_header"), fields.alias("_fields"),
                             head.alias("_head"))
-    aggs = [F.min_by(F.col("_head"), F.when(F.col("_is_header"), F.col("file_name"))).alias("_names")]
+    classes = []
     for i in range(max_fields):
         v = F.try_element_at(F.col("_fields"), F.lit(i + 1))
         present = v.isNotNull() & (v != "")
@@ -106,12 +112,18 @@ def infer_landing_schema(lines: DataFrame, max_fields: int = len(CONTACT_FIELDS)
                 .when(is_int & v.try_cast("bigint").isNotNull(), F.lit(2))
                 .when(v.rlike(_DOUBLE_RE) & v.try_cast("double").isNotNull(), F.lit(3)))
         is_bool = F.lower(v).isin("true", "false")
+        # 1..3 numeric rank, 4 boolean, 5 other text; null when absent or empty.
+        classes.append(F.when(present, F.coalesce(rank, F.when(is_bool, F.lit(4)), F.lit(5))).alias(f"c{i}"))
+    classified = prepared.select("file_name", "_is_header", "_head", *classes)
+    aggs = [F.min_by(F.col("_head"), F.when(F.col("_is_header"), F.col("file_name"))).alias("_names")]
+    for i in range(max_fields):
+        c = F.col(f"c{i}")
         aggs += [
-            F.max(F.when(present, rank)).alias(f"r{i}"),
-            F.max(F.when(present & is_bool, F.lit(1)).otherwise(F.lit(0))).alias(f"b{i}"),
-            F.max(F.when(present & rank.isNull() & ~is_bool, F.lit(1)).otherwise(F.lit(0))).alias(f"s{i}"),
+            F.max(F.when(c <= 3, c)).alias(f"r{i}"),
+            F.max(F.when(c == 4, F.lit(1)).otherwise(F.lit(0))).alias(f"b{i}"),
+            F.max(F.when(c == 5, F.lit(1)).otherwise(F.lit(0))).alias(f"s{i}"),
         ]
-    flags = prepared.agg(*aggs)
+    flags = classified.agg(*aggs)
     rows = []
     for i in range(max_fields):
         r, b, s = F.col(f"r{i}"), F.col(f"b{i}"), F.col(f"s{i}")
