@@ -40,7 +40,8 @@ def single_object(text: Column) -> Column:
     The JSON reader stops after the first value and ignores what follows, so a
     value with trailing text (``{"a":1} junk``) must be rejected separately.
     """
-    return text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def json_decode(text: Column, schema: T.StructType = CONTACT_SCHEMA,
