@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.codec import JSON_TIME_OPTIONS, json_decode, json_encode
+from ..functions.codec import JSON_TIME_OPTIONS, json_decode, json_encode, ratio
 from ..operators import metrics, numbering, profile, reports
 from ..operators.messages import (corrupt_messages, decode_messages, dedupe_republished,
                                   repeated_values)
@@ -125,7 +125,7 @@ def per_batch_partials(spark: SparkSession, tables_dir: str, size: int = numberi
     return (batched.groupBy("batch_id", "contact")
             .agg(F.count(F.lit(1)).alias("total"),
                  F.sum(F.when(F.col("deposit") == "yes", 1).otherwise(0)).cast("bigint").alias("yes_count"))
-            .withColumn("yes_rate", F.col("yes_count") / F.col("total")))
+            .withColumn("yes_rate", ratio("yes_count", "total")))
 
 
 # ---- messages ------------------------------------------------------------------------

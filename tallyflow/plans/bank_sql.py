@@ -1,4 +1,4 @@
-"""Reference SQL for the bank jobs whose result plain SQL can state.
+"""Plain SQL statements of what the bank jobs return, where SQL can state it.
 
 Each constant computes, over the stored tables registered as views under their
 own names, what the job of the same name returns. Tests run them on DuckDB and

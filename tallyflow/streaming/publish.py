@@ -5,8 +5,8 @@ Records are numbered densely in a stable order (see
 consecutive ids and encoded as one JSON object each, with a null key.
 
 ``ChunkPublisher`` writes the chunks to a topic in chunk order. The messages
-are staged once (partitioned by a wave of ``chunks_per_write`` chunks), then
-each wave is sent as one write and recorded in a progress log. A restarted
+are staged once, sorted by row id, then each wave of ``chunks_per_write``
+chunks is sent as one write and recorded in a progress log. A restarted
 publisher reads the log and resumes after the last wave fully written, and a
 wave that was interrupted mid-write is sent again under the same write id, so
 no chunk is lost or sent twice. ``chunks_per_write=1`` sends chunk by chunk;

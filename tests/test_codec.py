@@ -39,7 +39,7 @@ def test_malformed_messages(spark):
 
 
 def _brute_decode(value: bytes | None):
-    """Reference decoding of one message value, written with Python's json module."""
+    """Brute-force decoding of one message value, written with Python's json module."""
     if value is None or len(value) == 0:
         return (None,) * 17, False
     try:

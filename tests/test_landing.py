@@ -33,7 +33,7 @@ def test_records_and_reasons(spark):
 
 
 def _brute(rows):
-    """Reference judgement of landed lines with Python's csv module."""
+    """Brute-force judgement of landed lines with Python's csv module."""
     out_good, out_bad = {}, {}
     for file_name, line_no, line in rows:
         if line_no == 1:
