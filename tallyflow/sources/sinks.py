@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..schemas import CONTACT_SCHEMA, LOG_SCHEMAS
 from .tables import jdbc_execute, jdbc_scan, jdbc_table_exists, jdbc_write
 from .transport import _fs_exists
 
@@ -112,3 +113,14 @@ class JdbcStore:
              num_partitions: int = 1) -> DataFrame:
         df = jdbc_scan(self.spark, self.url, table, self.properties, column, num_partitions)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def declare_tables(store: ParquetStore | JdbcStore, raw_table: str = "bank_data") -> None:
+    """Create the raw table and the five partial logs with their declared types, where absent.
+
+    Tables that already exist are left as they are, so declaring again is safe.
+    """
+    raw = T.StructType(list(CONTACT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    store.create_if_absent(raw_table, raw)
+    for name, schema in LOG_SCHEMAS.items():
+        store.create_if_absent(name, schema)
