@@ -92,50 +92,41 @@ def infer_landing_schema(lines: DataFrame, max_fields: int = len(CONTACT_FIELDS)
 
     Types, narrowest first: int (32-bit), bigint (64-bit), double (decimal
     numbers), boolean (true/false in any case), else string. A column with no
-    non-empty value is string. The whole scan is one global aggregate: each
-    task folds its lines into a handful of flags per column, and the header
-    names come out of the same pass.
+    non-empty value is string. Each data line's fields are exploded with their
+    position and classified once; the aggregate per position is combined
+    map-side, so the shuffle carries a few rows per task whatever the data size.
     """
     text = strip_line_end("line")
-    header = F.col("line_no") == 1
-    is_data = (F.col("line_no") > 1) & ~is_blank(text)
-    fields = split_fields(F.when(is_data, text))
-    head = split_fields(F.regexp_replace(F.when(header, text), f"^{BOM}", ""))
-    prepared = lines.select(F.col("file_name"), header.alias("_is_header"), fields.alias("_fields"),
-                            head.alias("_head"))
-    classes = []
-    for i in range(max_fields):
-        v = F.try_element_at(F.col("_fields"), F.lit(i + 1))
-        present = v.isNotNull() & (v != "")
-        is_int = v.rlike(_INT_RE)
-        rank = (F.when(is_int & v.try_cast("int").isNotNull(), F.lit(1))
-                .when(is_int & v.try_cast("bigint").isNotNull(), F.lit(2))
-                .when(v.rlike(_DOUBLE_RE) & v.try_cast("double").isNotNull(), F.lit(3)))
-        is_bool = F.lower(v).isin("true", "false")
-        # 1..3 numeric rank, 4 boolean, 5 other text; null when absent or empty.
-        classes.append(F.when(present, F.coalesce(rank, F.when(is_bool, F.lit(4)), F.lit(5))).alias(f"c{i}"))
-    classified = prepared.select("file_name", "_is_header", "_head", *classes)
-    aggs = [F.min_by(F.col("_head"), F.when(F.col("_is_header"), F.col("file_name"))).alias("_names")]
-    for i in range(max_fields):
-        c = F.col(f"c{i}")
-        aggs += [
-            F.max(F.when(c <= 3, c)).alias(f"r{i}"),
-            F.max(F.when(c == 4, F.lit(1)).otherwise(F.lit(0))).alias(f"b{i}"),
-            F.max(F.when(c == 5, F.lit(1)).otherwise(F.lit(0))).alias(f"s{i}"),
-        ]
-    flags = classified.agg(*aggs)
-    rows = []
-    for i in range(max_fields):
-        r, b, s = F.col(f"r{i}"), F.col(f"b{i}"), F.col(f"s{i}")
-        dtype = (F.when((s == 1) | ((b == 1) & r.isNotNull()), F.lit("string"))
-                 .when(b == 1, F.lit("boolean"))
-                 .when(r == 1, F.lit("int")).when(r == 2, F.lit("bigint")).when(r == 3, F.lit("double"))
-                 .otherwise(F.lit("string")))
-        rows.append(F.struct(F.lit(i + 1).alias("position"),
-                             F.try_element_at(F.col("_names"), F.lit(i + 1)).alias("column_name"),
-                             dtype.alias("data_type"), F.lit(True).alias("nullable")))
-    out = flags.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
-    return out.where(F.col("column_name").isNotNull())
+    data = lines.where((F.col("line_no") > 1) & ~is_blank(text))
+    cells = (data.select(F.posexplode(split_fields(text)).alias("pos", "v"))
+             .where((F.col("pos") < max_fields) & F.col("v").isNotNull() & (F.col("v") != "")))
+    v = F.col("v")
+    is_int = v.rlike(_INT_RE)
+    cls = (F.when(is_int & v.try_cast("int").isNotNull(), F.lit(1))
+           .when(is_int & v.try_cast("bigint").isNotNull(), F.lit(2))
+           .when(v.rlike(_DOUBLE_RE) & v.try_cast("double").isNotNull(), F.lit(3))
+           .when(F.lower(v).isin("true", "false"), F.lit(4))
+           .otherwise(F.lit(5)))
+    flags = (cells.select((F.col("pos") + 1).alias("position"), cls.alias("c"))
+             .groupBy("position")
+             .agg(F.max(F.when(F.col("c") <= 3, F.col("c"))).alias("r"),
+                  F.max(F.when(F.col("c") == 4, 1).otherwise(0)).alias("b"),
+                  F.max(F.when(F.col("c") == 5, 1).otherwise(0)).alias("s")))
+    header = F.regexp_replace(strip_line_end("line"), f"^{BOM}", "")
+    names = (lines.where(F.col("line_no") == 1)
+             .agg(F.min_by(split_fields(header), F.col("file_name")).alias("_names"))
+             .select(F.posexplode("_names").alias("pos", "column_name"))
+             .where(F.col("pos") < max_fields)
+             .select((F.col("pos") + 1).alias("position"), "column_name"))
+    r, b, s = F.col("r"), F.col("b"), F.col("s")
+    dtype = (F.when((s == 1) | ((b == 1) & r.isNotNull()), F.lit("string"))
+             .when(b == 1, F.lit("boolean"))
+             .when(r == 1, F.lit("int")).when(r == 2, F.lit("bigint")).when(r == 3, F.lit("double"))
+             .otherwise(F.lit("string")))
+    # ``names`` holds one row per header column, so this join is bounded by the header width.
+    joined = names.join(flags, "position", "left")
+    return joined.select(F.col("position").cast("int"), "column_name", dtype.alias("data_type"),
+                         F.lit(True).alias("nullable"))
 
 
 def schema_tree(schema_rows: DataFrame) -> str:
