@@ -16,9 +16,13 @@ def text_field_profile(df: DataFrame, fields: Sequence[str] = tuple(TEXT_FIELDS)
 
 
 def approx_distinct_per_field(df: DataFrame, fields: Sequence[str] = tuple(CONTACT_FIELDS),
-                              rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+                              rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
     """Distinct non-null values per field, estimated with HyperLogLog++.
 
+    ``rsd=0.015`` gives 8,192 registers (about 1.15% standard error), so an
+    error of 5% is more than four standard errors away; halving it again
+    quadruples the sketch and roughly triples the cost.
+
     Small counts are where a sketch is least exact in relative terms, so fields
     whose estimate is under ``exact_below`` are counted exactly in a second
     pass. That pass only groups values of low-cardinality fields, so its
