@@ -95,3 +95,22 @@ def test_running_state_survives_restart(spark, odd_dir):
     decoded = decode_messages(read_table(spark, odd_dir, "topic_messages"), keep=())
     want = metrics.rate_by(decoded.unionAll(decoded), "contact").select("contact", "total", "yes_count")
     assert _same(got.select("contact", "total", "yes_count"), want)
+
+
+def test_stream_dedupe_drops_republished_copies(spark):
+    import datetime as dt
+
+    from tallyflow.operators.messages import dedupe_republished_stream
+    # Made-up messages: three values, two of them republished an hour later.
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    rows = [("t", 0, i, base + dt.timedelta(minutes=i), None, f'{{"age":{i % 3}}}'.encode()) for i in range(3)]
+    rows += [("t", 1, 10 + i, base + dt.timedelta(hours=1, minutes=i), None, f'{{"age":{i}}}'.encode())
+             for i in range(2)]
+    root = work_dir(spark, "test-dedupe")
+    topic = FolderTopic(spark, f"{root}/topic")
+    topic.append(spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
+                                             "key binary, value binary"), "0", num_files=2)
+    out = dedupe_republished_stream(topic.stream(max_files_per_trigger=1), delay="1 day")
+    running.run_to_files(out, f"{root}/result", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/result")
+    assert got.count() == 3 and got.select("value").distinct().count() == 3
