@@ -34,14 +34,39 @@ def value_text(value: str | Column = "value") -> Column:
     return col.cast("string")
 
 
-def single_object(text: Column) -> Column:
-    """True when the text can only be one complete JSON object.
+#: Field of the mark that stands behind a wrapped value.
+_END = "end_of_value"
+
+
+def _quoted_numbers(text: Column, schema: T.StructType) -> Column:
+    """``text`` with numbers in text fields put in quotes, so that ``1.50`` stays as written.
+
+    Inside a JSON string the quotes of a field name are escaped, so only real fields match.
+    """
+    names = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    if not names:
+        return text
+    return F.regexp_replace(text, rf'"({names})"(\s*:\s*)(-?[0-9][0-9.eE+-]*)', '"$1"$2"$3"')
 
-    The JSON reader stops after the first value and ignores what follows, so a
-    value with trailing text (``{"a":1} junk``) must be rejected separately.
+
+def _parsed_alone(text: Column, schema: T.StructType, options: dict[str, str]) -> Column:
+    """The record in ``text``, or null unless the text is exactly one complete JSON object.
+
+    The JSON reader stops after the first value and ignores what follows. So the text
+    is read as the first of two array elements: whatever else it holds shifts or breaks
+    the second one, a known mark.
     """
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    element = T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())])
+    wrapped = F.concat(F.lit('{"w":['), text, F.lit(f',{{"{_END}":1}}]}}'))
+    found = F.from_json(wrapped, T.StructType([T.StructField("w", T.ArrayType(element))]),
+                        {**options, "allowSingleQuotes": "false"})["w"]
+    alone = (F.size(found) == 2) & F.get(found, 0).isNotNull() & (F.get(found, 1)[_END] == 1)
+    return F.when(alone, F.get(found, 0))
+
+
+def single_object(text: Column) -> Column:
+    """True when the text is exactly one complete JSON object."""
+    return _parsed_alone(text, T.StructType([]), {}).isNotNull()
 
 
 def json_decode(text: Column, schema: T.StructType = CONTACT_SCHEMA,
@@ -49,11 +74,12 @@ def json_decode(text: Column, schema: T.StructType = CONTACT_SCHEMA,
     """Parse JSON text permissively against a fixed schema.
 
     A field of the wrong type, or an integer outside its range, becomes null on
-    its own; a value that is not one complete JSON object gives a null struct.
+    its own; a number in a text field keeps its JSON text; a value that is not one
+    complete JSON object gives a null struct.
     """
     opts = dict(JSON_TIME_OPTIONS)
     opts.update(options or {})
-    parsed = F.from_json(text, schema, opts)
+    parsed = F.from_json(_quoted_numbers(text, schema), schema, opts)
     return F.when(single_object(text), parsed)
 
 

@@ -77,11 +77,14 @@ def dedupe_republished(messages: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(blanks.select(*cols))
 
 
-def dedupe_republished_stream(messages: DataFrame, delay: str = "7 days") -> DataFrame:
+def dedupe_republished_stream(messages: DataFrame, delay: str) -> DataFrame:
     """Streaming form: drop a value seen again within ``delay`` of event time.
 
-    State is bounded by the watermark; copies republished later than ``delay``
-    after the first are kept.
+    Null and empty values are not records and all pass. ``delay`` bounds the state: a
+    copy republished later than that after the first is kept, and a message that
+    arrives more than ``delay`` behind the newest one is dropped as late. So choose a
+    delay above the longest time between copies and above the worst lateness.
     """
-    return (messages.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["value"]))
+    has_value = F.coalesce(F.length("value") > 0, F.lit(False))
+    records = messages.where(has_value).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["value"])
+    return records.unionByName(messages.where(~has_value))

@@ -60,14 +60,17 @@ def dense_row_id(df: DataFrame, group: str, seq: str, id_col: str = "row_id",
     if id_range is not None:
         lo, hi = id_range
         offsets = offsets.where((F.col("_start") < F.lit(hi)) & (F.col("_start") + F.col("_n") > F.lit(lo)))
-    keyed = df.withColumn("_b", _bucket_of(seq, bucket_size))
-    starts = offsets.select(F.col("_g").alias("_og"), F.col("_b").alias("_ob"), "_start")
+    # Plain equality on these keys lets the window below reuse the join's partitioning.
+    kind = df.schema[group].dataType
+    plain = lambda g: (F.coalesce(g, F.lit("0").cast(kind)).alias("_k"), g.isNull().alias("_none"))
+    keyed = df.select("*", *plain(F.col(group)), _bucket_of(seq, bucket_size).alias("_b"))
+    starts = offsets.select(*plain(F.col("_g")), "_b", "_start")
     # Equi-join on (group, bucket); the bucket table is small, so adaptive
     # execution broadcasts it once its measured size is under the threshold.
-    joined = keyed.join(starts, F.col(group).eqNullSafe(F.col("_og")) & (F.col("_b") == F.col("_ob")))
-    w = Window.partitionBy(F.col(group), F.col("_b")).orderBy(F.col(seq))
+    joined = keyed.join(starts, ["_k", "_none", "_b"])
+    w = Window.partitionBy("_k", "_none", "_b").orderBy(F.col(seq))
     numbered = joined.withColumn(id_col, (F.col("_start") + F.row_number().over(w) - 1).cast("bigint"))
-    out = numbered.drop("_og", "_ob", "_b", "_start")
+    out = numbered.select(*df.columns, id_col)
     if id_range is not None:
         out = out.where((F.col(id_col) >= F.lit(id_range[0])) & (F.col(id_col) < F.lit(id_range[1])))
     return out

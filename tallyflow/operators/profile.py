@@ -16,31 +16,16 @@ def text_field_profile(df: DataFrame, fields: Sequence[str] = tuple(TEXT_FIELDS)
 
 
 def approx_distinct_per_field(df: DataFrame, fields: Sequence[str] = tuple(CONTACT_FIELDS),
-                              rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
-    """Distinct non-null values per field, estimated with HyperLogLog++.
+                              log_entries: int = 13) -> DataFrame:
+    """Distinct non-null values per field, from one theta sketch per field in a single aggregate.
 
-    ``rsd=0.015`` gives 8,192 registers (about 1.15% standard error), so an
-    error of 5% is more than four standard errors away; halving it again
-    quadruples the sketch and roughly triples the cost.
-
-    Small counts are where a sketch is least exact in relative terms, so fields
-    whose estimate is under ``exact_below`` are counted exactly in a second
-    pass. That pass only groups values of low-cardinality fields, so its
-    shuffle is bounded by ``exact_below`` rows per field and task.
+    A sketch keeps up to ``2 ** log_entries`` hashes and is exact below that; beyond,
+    its standard error is about 1.1% with 13. An empty table gives 0 for every field.
     """
-    # One sketch per field over the unpivoted values: the partial aggregate
-    # keeps one register array per field and task instead of one wide row.
-    long = (df.select(*[F.col(f).cast("string").alias(f) for f in fields])
-            .unpivot([], list(fields), "field", "value"))
-    est = {r["field"]: r["n"] for r in
-           long.groupBy("field").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()}
-    small = [f for f in fields if est[f] < exact_below]
-    exact: dict[str, int] = {}
-    if small:
-        values = long.where(F.col("field").isin(small) & F.col("value").isNotNull()).distinct()
-        exact = {r["field"]: r["n"] for r in values.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(f, int(exact.get(f, 0)) if f in small else int(est.get(f, 0))) for f in fields]
-    return df.sparkSession.createDataFrame(rows, "field string, n_distinct bigint")
+    counts = df.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(F.col(f).cast("string"), log_entries)).alias(f)
+                      for f in fields])
+    return counts.select(*[F.coalesce(F.col(f), F.lit(0)).cast("bigint").alias(f) for f in fields]).unpivot(
+        [], list(fields), "field", "n_distinct")
 
 
 def approx_quantiles_by(df: DataFrame, key: str, value: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions.codec import format_count, ratio
 from ..schemas import NO, YES
@@ -36,11 +36,11 @@ def job_totals(log: DataFrame, key: str = "job") -> DataFrame:
 def share_of_total(log: DataFrame, key: str, measure: str = "nb_depots") -> DataFrame:
     """Total per key and its share of the grand total.
 
-    The grand total is a running window over the already merged totals, which
-    hold one row per distinct key, not over the log itself.
+    The grand total is a scalar subquery, one partially combined sum over the log,
+    so no task gathers the totals of all keys.
     """
     totals = merged_totals(log, [key], measure)
-    grand = F.sum(measure).over(Window.partitionBy())
+    grand = log.agg(F.sum(measure)).scalar()
     return totals.withColumn("share", ratio(F.col(measure), grand))
 
 
@@ -66,22 +66,43 @@ def housing_totals(log: DataFrame, keys: Sequence[str] = ("housing", "deposit"))
 
 
 def housing_pivot(log: DataFrame, values: Sequence[str] = (NO, YES), row_key: str = "housing",
-                  column_key: str = "deposit") -> DataFrame:
+                  column_key: str = "deposit", names: Sequence[str] | None = None) -> DataFrame:
     """One row per housing value, one count column per listed outcome; a missing cell is 0.
 
     Outcome spellings not in ``values`` count in no column, but their housing
-    value still gets a row.
+    value still gets a row. Columns are called by their outcome, or by ``names``.
     """
     totals = housing_totals(log, (row_key, column_key))
     cells = [F.sum(F.when(F.col(column_key) == F.lit(v), F.col("nb")).otherwise(F.lit(0)))
-             .cast("bigint").alias(v) for v in values]
+             .cast("bigint").alias(n) for v, n in zip(values, names or values)]
     return totals.groupBy(row_key).agg(*cells)
 
 
+def column_names(values: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A column name for each value: the value itself, numbered (``YES_2``) where only letter case sets it apart.
+
+    Spark treats names that differ in case as equal. Values keep their order, so the
+    same values always get the same names.
+    """
+    used, names = {t.lower() for t in taken}, []
+    for value in values:
+        name, n = value, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{value}_{n}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def housing_pivot_discovered(log: DataFrame, row_key: str = "housing", column_key: str = "deposit") -> DataFrame:
-    """Pivot whose columns are the outcome values found in the log (bounded by ``spark.sql.pivotMaxValues``)."""
-    totals = housing_totals(log, (row_key, column_key))
-    return totals.groupBy(row_key).pivot(column_key).agg(F.sum("nb").cast("bigint")).fillna(0)
+    """Pivot whose columns are all outcome values found in the log, by code point (see ``column_names``)."""
+    found = log.where(F.col(row_key).isNotNull() & F.col(column_key).isNotNull()).select(column_key).distinct()
+    # The values become columns, so the driver has to know them.
+    values = sorted(r[0] for r in found.collect())
+    if not values:
+        return housing_totals(log, (row_key, column_key)).select(row_key).distinct()
+    return housing_pivot(log, values, row_key, column_key, column_names(values, [row_key]))
 
 
 def rate_aggregation_audit(log: DataFrame, key: str = "contact") -> DataFrame:

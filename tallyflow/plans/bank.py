@@ -26,10 +26,12 @@ from ..sources.tables import read_table, table_path
 from ..sources.transport import FolderTopic, table_stream
 from ..streaming import running
 from ..streaming.ingest import IngestJob
-from ..streaming.publish import ChunkPublisher, chunked_messages
+from ..streaming.publish import CHUNKS_PER_WRITE, ChunkPublisher, chunked_messages
 
 RECORD_ORDER = ("source_file", "line_no")
 TOPIC_ORDER = ("partition", "offset")
+#: Files that a micro-batch takes at most; later batches take the rest.
+FILES_PER_BATCH = 64
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,10 +108,7 @@ def chunk_slice(spark: SparkSession, tables_dir: str, index: int | None = None)
     return numbering.chunk_slice(records, *RECORD_ORDER, index=index)
 
 
-def publish_contacts_to_topic(spark: SparkSession, tables_dir: str, chunks_per_write: int = 8) -> DataFrame:
-    """Publish every record as a JSON message in chunk order; return what the topic holds."""
-    messages = chunked_messages(_records(spark, tables_dir), *RECORD_ORDER)
-    work = work_dir(spark, "publish")
+def _published(spark: SparkSession, messages: DataFrame, work: str, chunks_per_write: int) -> DataFrame:
     publisher = ChunkPublisher(spark, FolderTopic(spark, f"{work}/topic", "bank-contacts"), work, chunks_per_write)
     publisher.publish(messages)
     topic = publisher.topic.read(["chunk_id", "row_id"])
@@ -117,6 +116,13 @@ def publish_contacts_to_topic(spark: SparkSession, tables_dir: str, chunks_per_w
                         F.col("value").cast("string").alias("value"))
 
 
+def publish_contacts_to_topic(spark: SparkSession, tables_dir: str,
+                              chunks_per_write: int = CHUNKS_PER_WRITE) -> DataFrame:
+    """Publish every record as a JSON message in chunk order; return what the topic holds."""
+    messages = chunked_messages(_records(spark, tables_dir), *RECORD_ORDER)
+    return _published(spark, messages, work_dir(spark, "publish"), chunks_per_write)
+
+
 def per_batch_partials(spark: SparkSession, tables_dir: str, size: int = numbering.CHUNK_SIZE) -> DataFrame:
     """Contact-rate rows per batch of ``size`` consecutive messages (partition, offset order)."""
     decoded = decode_messages(_messages(spark, tables_dir), keep=TOPIC_ORDER)
@@ -224,7 +230,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_csv_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.landing_records(_lines(spark, tables_dir))
+    """Write the uploaded lines to a records table and a quarantine table; return the records."""
+    path = work_dir(spark, "landing")
+    landing.store_landing(_lines(spark, tables_dir), path)
+    return landing.stored_records(spark, path)
 
 
 def landing_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,18 +241,26 @@ def landing_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_from_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.infer_landing_schema(_lines(spark, tables_dir))
+    """Infer the schema of the uploaded files, print it as a tree and return it, one row per column."""
+    inferred = landing.infer_landing_schema(_lines(spark, tables_dir))
+    # As many rows as the files have columns.
+    columns = spark.createDataFrame(inferred.collect(), inferred.schema)
+    landing.schema_tree(columns)
+    return columns
 
 
-def publish_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good landed lines as numbered JSON messages in chunks of 1,000 (bad lines set aside)."""
-    good = landing.landing_records(_lines(spark, tables_dir))
-    return chunked_messages(good, "file_name", "line_no")
+def publish_landing_files(spark: SparkSession, tables_dir: str,
+                          chunks_per_write: int = CHUNKS_PER_WRITE) -> DataFrame:
+    """Store the uploaded lines, bad ones apart, publish the good ones in chunks and return what the topic holds."""
+    work = work_dir(spark, "publish")
+    landing.store_landing(_lines(spark, tables_dir), f"{work}/landing")
+    messages = chunked_messages(landing.stored_records(spark, f"{work}/landing"), "file_name", "line_no")
+    return _published(spark, messages, work, chunks_per_write)
 
 
 # ---- streaming jobs --------------------------------------------------------------------
 
-def topic_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The stored topic as a stream, from its earliest message."""
     return table_stream(spark, table_path(tables_dir, "topic_messages"), max_files_per_trigger)
 
@@ -261,7 +278,8 @@ def ingest_topic_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.raw_table()
 
 
-def stream_batch_progress(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_batch_progress(spark: SparkSession, tables_dir: str,
+                          max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     job = ingest_job(spark, work_dir(spark, "ingest"))
     job.run(topic_source(spark, tables_dir, max_files_per_trigger))
     return job.progress()

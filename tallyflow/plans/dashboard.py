@@ -2,8 +2,10 @@
 
 The logs are appended batch by batch, possibly while the dashboard reads.
 Reading them at one cut keeps the tiles in agreement: every log is limited to
-the batches that all five logs already hold (rows without a batch id, written
-before ids were stored, are always included). The tiles come back as one long
+complete batches. The housing log is written last and has a row for every batch
+with messages, so it tells which batches are complete; a batch without a "yes" row,
+which some logs don't mention, still counts. Rows without a batch id, written before
+ids were stored, are always included. The tiles come back as one long
 table: ``tile``, ``position`` (order within the tile), ``label``, ``column``
 and ``value``.
 """
@@ -19,14 +21,14 @@ from ..schemas import LOG_SCHEMAS
 from ..sources.tables import read_table
 
 
-def consistent_cut(logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Limit every log to batch ids no later than the last batch all logs hold."""
-    lasts = reduce(lambda a, b: a.unionByName(b), [
-        df.agg(F.max("batch_id").alias("last")) for df in logs.values()])
-    cut = lasts.agg(F.min("last")).first()[0]
-    if cut is None:
-        return logs
-    return {n: df.where(F.col("batch_id").isNull() | (F.col("batch_id") <= F.lit(cut))) for n, df in logs.items()}
+def consistent_cut(logs: dict[str, DataFrame], last_written: str = "deposit_by_housing") -> dict[str, DataFrame]:
+    """Limit every log to the batches that ``last_written`` holds, and to rows without a batch id."""
+    complete = logs[last_written].select("batch_id").distinct()
+
+    def limited(df: DataFrame) -> DataFrame:
+        return df.join(complete, "batch_id", "left_semi").unionByName(df.where(F.col("batch_id").isNull()))
+
+    return {n: df if n == last_written else limited(df) for n, df in logs.items()}
 
 
 def _tile(df: DataFrame, tile: str, label: Column, position: Column, **measures: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schemas import LOG_SCHEMAS
 from ..session import work_dir
@@ -21,28 +21,17 @@ def offer_batches(store: ParquetStore, table: str, rows: DataFrame) -> None:
 
 
 def partial_log_sink(spark: SparkSession, tables_dir: str, table: str = "deposit_by_job") -> DataFrame:
-    """Replay a stored log into an empty one, offering every stored copy of each batch.
+    """Replay a stored log into an empty one, offering every batch twice, as a retry does.
 
-    Identical stored rows of one batch are copies from a retried append. A
-    batch whose rows were stored ``m`` times is offered ``m`` times, each
-    offer holding the batch's complete (distinct) rows, as a retry resends
-    them. The resulting log holds each batch once, plus the rows without a
-    batch id unchanged.
+    A batch is the set of distinct stored rows of one batch id. The resulting log holds
+    each batch once, and the rows without a batch id as often as they were stored.
     """
     schema = LOG_SCHEMAS[table]
     stored = read_table(spark, tables_dir, table)
-    distinct = (stored.where(F.col("batch_id").isNotNull())
-                .groupBy(*schema.names).agg(F.count(F.lit(1)).alias("_m")))
-    per_batch = distinct.withColumn("_copies", F.max("_m").over(Window.partitionBy("batch_id"))).persist()
-    try:
-        store = ParquetStore(spark, work_dir(spark, "partial-log"))
-        store.create_if_absent(table, schema)
-        # Rows without a batch id are offered once each, as they are.
-        store.append(stored.where(F.col("batch_id").isNull()), table)
-        n_offers = per_batch.agg(F.max("_copies")).first()[0] or 0
-        for k in range(1, int(n_offers) + 1):
-            offer = per_batch.where(F.col("_copies") >= k).select(*schema.names)
-            offer_batches(store, table, offer)
-        return store.read(table, schema)
-    finally:
-        per_batch.unpersist()
+    batches = stored.where(F.col("batch_id").isNotNull()).distinct()
+    store = ParquetStore(spark, work_dir(spark, "partial-log"))
+    store.create_if_absent(table, schema)
+    offer_batches(store, table, batches)
+    offer_batches(store, table, batches)
+    store.append(stored.where(F.col("batch_id").isNull()), table)
+    return store.read(table, schema)

@@ -15,10 +15,10 @@ Blank lines and headers are neither.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..functions.csvtext import is_blank, split_fields, strict_int, strip_line_end
-from ..schemas import CONTACT_FIELDS, CONTACT_SCHEMA
+from ..schemas import CONTACT_SCHEMA
 
 BOM = "\ufeff"
 
@@ -83,23 +83,53 @@ def landing_bad_lines(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -
             .select("file_name", "line_no", "line", "reason"))
 
 
+def store_landing(lines: DataFrame, path: str, schema: T.StructType = CONTACT_SCHEMA) -> None:
+    """Judge every line once and write a records table and a quarantine table below ``path``.
+
+    Both come from one write: good lines go to ``is_bad=false``, bad ones to ``is_bad=true``.
+    """
+    judged_lines(lines, schema).withColumn("is_bad", F.col("reason").isNotNull()).write.partitionBy("is_bad").parquet(path)
+
+
+def _stored_lines(spark: SparkSession, path: str, schema: T.StructType, bad: bool) -> DataFrame:
+    fields = T.StructType.fromDDL("file_name string, line_no bigint, line string, reason string").fields
+    full = T.StructType([*fields, *schema.fields, T.StructField("is_bad", T.BooleanType())])
+    return spark.read.schema(full).parquet(path).where(F.col("is_bad") == bad)
+
+
+def stored_records(spark: SparkSession, path: str, schema: T.StructType = CONTACT_SCHEMA) -> DataFrame:
+    """The records table that ``store_landing`` wrote."""
+    return _stored_lines(spark, path, schema, False).select("file_name", "line_no", *schema.names)
+
+
+def stored_quarantine(spark: SparkSession, path: str, schema: T.StructType = CONTACT_SCHEMA) -> DataFrame:
+    """The quarantine table that ``store_landing`` wrote: place, text and reason."""
+    return _stored_lines(spark, path, schema, True).select("file_name", "line_no", "line", "reason")
+
+
 _INT_RE = r"^[+-]?[0-9]+$"
 _DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def infer_landing_schema(lines: DataFrame, max_fields: int = len(CONTACT_FIELDS)) -> DataFrame:
-    """Column names from the header and the narrowest type holding every non-empty value.
+def infer_landing_schema(lines: DataFrame) -> DataFrame:
+    """Column names from the headers and the narrowest type holding every non-empty value.
+
+    Values belong to the column that their own file's header names, whatever its place;
+    fields beyond a header are ignored. Columns stand as in the first file's header,
+    followed by those that only later files have.
 
     Types, narrowest first: int (32-bit), bigint (64-bit), double (decimal
     numbers), boolean (true/false in any case), else string. A column with no
     non-empty value is string. Each data line's fields are exploded with their
-    position and classified once; the aggregate per position is combined
+    column and classified once; the aggregate per column is combined
     map-side, so the shuffle carries a few rows per task whatever the data size.
     """
     text = strip_line_end("line")
-    data = lines.where((F.col("line_no") > 1) & ~is_blank(text))
-    cells = (data.select(F.posexplode(split_fields(text)).alias("pos", "v"))
-             .where((F.col("pos") < max_fields) & F.col("v").isNotNull() & (F.col("v") != "")))
+    headers = header_names(lines)
+    data = lines.where((F.col("line_no") > 1) & ~is_blank(text)).join(headers, F.col("file_name") == F.col("_hfile"))
+    cells = (data.select("_names", F.posexplode(split_fields(text)).alias("pos", "v"))
+             .select(F.get("_names", F.col("pos")).alias("column_name"), "v")
+             .where(F.col("column_name").isNotNull() & F.col("v").isNotNull() & (F.col("v") != "")))
     v = F.col("v")
     is_int = v.rlike(_INT_RE)
     cls = (F.when(is_int & v.try_cast("int").isNotNull(), F.lit(1))
@@ -107,24 +137,21 @@ def infer_landing_schema(lines: DataFrame, max_fields: int = len(CONTACT_FIELDS)
            .when(v.rlike(_DOUBLE_RE) & v.try_cast("double").isNotNull(), F.lit(3))
            .when(F.lower(v).isin("true", "false"), F.lit(4))
            .otherwise(F.lit(5)))
-    flags = (cells.select((F.col("pos") + 1).alias("position"), cls.alias("c"))
-             .groupBy("position")
+    flags = (cells.select("column_name", cls.alias("c"))
+             .groupBy("column_name")
              .agg(F.max(F.when(F.col("c") <= 3, F.col("c"))).alias("r"),
                   F.max(F.when(F.col("c") == 4, 1).otherwise(0)).alias("b"),
                   F.max(F.when(F.col("c") == 5, 1).otherwise(0)).alias("s")))
-    header = F.regexp_replace(strip_line_end("line"), f"^{BOM}", "")
-    names = (lines.where(F.col("line_no") == 1)
-             .agg(F.min_by(split_fields(header), F.col("file_name")).alias("_names"))
-             .select(F.posexplode("_names").alias("pos", "column_name"))
-             .where(F.col("pos") < max_fields)
-             .select((F.col("pos") + 1).alias("position"), "column_name"))
+    # One row per column name, so the window that numbers them stays small.
+    names = (headers.select("_hfile", F.posexplode("_names").alias("pos", "column_name"))
+             .groupBy("column_name").agg(F.min(F.struct("_hfile", "pos")).alias("_first"))
+             .select(F.row_number().over(Window.orderBy("_first")).alias("position"), "column_name"))
     r, b, s = F.col("r"), F.col("b"), F.col("s")
     dtype = (F.when((s == 1) | ((b == 1) & r.isNotNull()), F.lit("string"))
              .when(b == 1, F.lit("boolean"))
              .when(r == 1, F.lit("int")).when(r == 2, F.lit("bigint")).when(r == 3, F.lit("double"))
              .otherwise(F.lit("string")))
-    # ``names`` holds one row per header column, so this join is bounded by the header width.
-    joined = names.join(flags, "position", "left")
+    joined = names.join(flags, "column_name", "left")
     return joined.select(F.col("position").cast("int"), "column_name", dtype.alias("data_type"),
                          F.lit(True).alias("nullable"))
 

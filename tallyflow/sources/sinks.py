@@ -91,8 +91,12 @@ class JdbcStore:
             self.overwrite(out, table)
             return
         if batch_id is not None:
-            jdbc_execute(self.spark, self.url, f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}',
-                         self.properties)
+            offered = [batch_id]
+        else:
+            offered = [r[0] for r in out.where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()]
+        for i in range(0, len(offered), 500):
+            ids = ", ".join(str(int(b)) for b in offered[i:i + 500])
+            jdbc_execute(self.spark, self.url, f'DELETE FROM {table} WHERE "batch_id" IN ({ids})', self.properties)
         self.append(out, table)
 
     def append(self, df: DataFrame, table: str) -> None:

@@ -5,13 +5,16 @@ the classpath). ``FolderTopic`` keeps a topic as Parquet files in a shared
 folder, one subfolder per write, which a file stream source reads in order of
 arrival. It stands in where no broker is reachable and in tests.
 
-Both writers send a bounded set of messages in one Spark job. A write carries a
-``write_id``; writing the same id again after it committed is a no-op, so a
-retried write neither loses nor adds messages.
+Both writers take the same call, ``append(messages, write_id, num_files, order_by)``,
+and send a bounded set of messages in one Spark job. The folder shows a write to its
+readers only when it is complete, and writing a ``write_id`` again after that is a
+no-op, so a retried write neither loses nor adds messages. Kafka's sink has no such
+commit: a write that failed half-way and is sent again repeats some messages.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -26,6 +29,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if not path(old).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(path(old), path(new)):
+        raise OSError(f"{old} could not be renamed to {new}")
+
+
 def topic_stream(spark: SparkSession, path: str, file_name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a message table stored as Parquet, from its earliest file.
@@ -66,7 +75,7 @@ class FolderTopic:
         return f"{self.path.rstrip('/')}/write-{write_id}"
 
     def committed(self, write_id: str) -> bool:
-        return _fs_exists(self.spark, f"{self._write_dir(write_id)}/_SUCCESS")
+        return _fs_exists(self.spark, self._write_dir(write_id))
 
     def append(self, messages: DataFrame, write_id: str, num_files: int | None = None,
                order_by: list[str] | None = None) -> bool:
@@ -91,7 +100,10 @@ class FolderTopic:
             out = out.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
         elif num_files:
             out = out.repartition(num_files)
-        out.write.mode("overwrite").parquet(self._write_dir(write_id))
+        # Readers skip names that start with an underscore; the finished write appears by one rename.
+        staged = f"{self.path.rstrip('/')}/_writing-{write_id}-{uuid.uuid4().hex[:8]}"
+        out.write.parquet(staged)
+        _rename(self.spark, staged, self._write_dir(write_id))
         return True
 
     def read(self, extra_columns: list[str] | None = None) -> DataFrame:
@@ -119,6 +131,8 @@ class KafkaTopic:
     bootstrap_servers: str
     topic: str
     options: dict[str, str] = field(default_factory=dict)
+    #: Partitions of the topic; with it, chunks are dealt to partitions and stay in order within each.
+    partitions: int | None = None
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.topic, **self.options}
@@ -135,10 +149,24 @@ class KafkaTopic:
             opts["minPartitions"] = str(int(min_partitions))
         return opts
 
-    def append(self, messages: DataFrame) -> None:
-        """Send ``key``/``value`` rows in one job (Kafka's sink is at-least-once)."""
-        (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
-         .write.format("kafka").options(**self.writer_options()).save())
+    def outgoing(self, messages: DataFrame, num_files: int | None = None,
+                 order_by: list[str] | None = None) -> DataFrame:
+        """The rows as the sink takes them, each topic partition in order within one task."""
+        sent = [F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")]
+        if self.partitions and "chunk_id" in messages.columns:
+            dealt = messages.withColumn("_to", F.pmod("chunk_id", F.lit(self.partitions)).cast("int"))
+            dealt = dealt.repartition(self.partitions, "_to").sortWithinPartitions(*(order_by or ["chunk_id"]))
+            return dealt.select(*sent, F.col("_to").alias("partition"))
+        if order_by:
+            n = num_files or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            messages = messages.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        return messages.select(*sent)
+
+    def append(self, messages: DataFrame, write_id: str = "", num_files: int | None = None,
+               order_by: list[str] | None = None) -> bool:
+        """Send ``key``/``value`` rows in one job; the sink delivers at least once, whatever the ``write_id``."""
+        self.outgoing(messages, num_files, order_by).write.format("kafka").options(**self.writer_options()).save()
+        return True
 
     def stream(self, spark: SparkSession, **kwargs) -> DataFrame:
         return spark.readStream.format("kafka").options(**self.reader_options(**kwargs)).load()

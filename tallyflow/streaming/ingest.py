@@ -6,6 +6,8 @@ table, and aggregated into the five partial logs in one grouping-sets pass
 
 * batch 0 of a new checkpoint replaces all six tables (``reset_on_first_batch``),
   so replaying the topic over existing tables never counts anything twice;
+* with the reset off, a new run numbers its batches on from the highest stored
+  batch id; that starting point is kept beside the offsets, so a retry reuses it;
 * any other batch replaces only its own rows, so a batch that is re-run after a
   failure (Spark re-runs the last uncommitted batch on restart, even when it
   stopped between two of its writes) leaves exactly one copy.
@@ -22,18 +24,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.messages import decode_messages
 from ..operators.metrics import LOG_FORMS, log_rows, partial_logs
 from ..schemas import CONTACT_SCHEMA, LOG_SCHEMAS, RAW_TABLE
 from ..sources.sinks import JdbcStore, ParquetStore
+from ..sources.transport import _fs_exists
 
 log = logging.getLogger(__name__)
 
 PROGRESS_TABLE = "ingest_progress"
 RAW_SCHEMA = CONTACT_SCHEMA
+_BATCH_ID = T.StructType([T.StructField("batch_id", T.LongType(), True)])
 
 
 @dataclass
@@ -49,8 +53,21 @@ class IngestJob:
         if self.after_write is not None:
             self.after_write(batch_id, table)
 
+    def _first_batch_id(self) -> int:
+        """What this run adds to Spark's batch ids: 0, or with the reset off the first id free when it began."""
+        if self.reset_on_first_batch:
+            return 0
+        spark, path = self.store.spark, f"{self.checkpoint.rstrip('/')}/first-batch-id"
+        if not _fs_exists(spark, f"{path}/_SUCCESS"):
+            ids = [self.store.read(t, _BATCH_ID).agg(F.max("batch_id")).first()[0]
+                   for t in (RAW_TABLE, *LOG_FORMS) if self.store.exists(t)]
+            first = max((i for i in ids if i is not None), default=-1) + 1
+            spark.createDataFrame([(first,)], _BATCH_ID).write.mode("overwrite").parquet(path)
+        return spark.read.schema(_BATCH_ID).parquet(path).first()[0]
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         reset = self.reset_on_first_batch and batch_id == 0
+        batch_id += self._first_batch_id()
         decoded = decode_messages(batch, CONTACT_SCHEMA, keep=()).persist(StorageLevel.MEMORY_AND_DISK)
         partials = None
         try:
@@ -98,7 +115,6 @@ class IngestJob:
         return self.store.read(name, LOG_SCHEMAS[name])
 
     def progress(self) -> DataFrame:
-        from pyspark.sql import types as T
         schema = T.StructType([T.StructField("batch_id", T.LongType(), True),
                                T.StructField("num_input_rows", T.LongType(), True)])
         return self.store.read(PROGRESS_TABLE, schema)

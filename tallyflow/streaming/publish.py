@@ -6,11 +6,11 @@ consecutive ids and encoded as one JSON object each, with a null key.
 
 ``ChunkPublisher`` writes the chunks to a topic in chunk order. The messages
 are staged once, sorted by row id, then each wave of ``chunks_per_write``
-chunks is sent as one write and recorded in a progress log. A restarted
-publisher reads the log and resumes after the last wave fully written, and a
-wave that was interrupted mid-write is sent again under the same write id, so
-no chunk is lost or sent twice. ``chunks_per_write=1`` sends chunk by chunk;
-larger waves trade ordering granularity for fewer jobs.
+chunks is sent as one write by many tasks, each holding chunks in order, and every
+chunk sent is recorded in a progress table. A restarted publisher resumes after the
+last wave recorded, and a wave that was interrupted is sent again under the same
+write id; a folder topic then holds no chunk twice. ``chunks_per_write=1`` sends
+chunk by chunk.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ..functions.codec import json_encode
 from ..operators.numbering import CHUNK_SIZE, chunk_id, dense_row_id
 from ..schemas import CONTACT_FIELDS
-from ..sources.transport import FolderTopic, _fs_exists
+from ..sources.transport import FolderTopic, KafkaTopic, _fs_exists
 
 log = logging.getLogger(__name__)
 
+#: Chunks in a wave, and in each file or task of it.
+CHUNKS_PER_WRITE, CHUNKS_PER_TASK = 100_000, 100
+
 
 def chunked_messages(records: DataFrame, group: str, seq: str,
                      fields: Sequence[str] = tuple(CONTACT_FIELDS), size: int = CHUNK_SIZE) -> DataFrame:
@@ -41,20 +44,19 @@ def chunked_messages(records: DataFrame, group: str, seq: str,
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("wave", T.LongType(), False),
-    T.StructField("first_chunk", T.LongType(), False),
-    T.StructField("last_chunk", T.LongType(), False),
+    T.StructField("chunk_id", T.LongType(), False),
     T.StructField("n_messages", T.LongType(), False),
 ])
 
 
 @dataclass
 class ChunkPublisher:
-    """Send staged chunks to a folder topic in order, recording each completed wave."""
+    """Send staged chunks to a topic in order, recording each chunk of a completed wave."""
 
     spark: SparkSession
-    topic: FolderTopic
+    topic: FolderTopic | KafkaTopic
     work: str
-    chunks_per_write: int = 1
+    chunks_per_write: int = CHUNKS_PER_WRITE
 
     @property
     def staged_path(self) -> str:
@@ -84,7 +86,7 @@ class ChunkPublisher:
         if not _fs_exists(self.spark, self.progress_path):
             return set()
         done = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
-        return {int(r["wave"]) for r in done.select("wave").collect()}
+        return {int(r["wave"]) for r in done.select("wave").distinct().collect()}
 
     def plan(self, size: int = CHUNK_SIZE) -> list[tuple[int, int, int, int]]:
         """(wave, first chunk, last chunk, messages) per wave, in chunk order, from the row count."""
@@ -117,13 +119,21 @@ class ChunkPublisher:
             batch = staged.where(F.col("chunk_id").between(first, last)).select(
                 F.col("key").cast("binary"), F.col("value").cast("binary"), "chunk_id", "row_id",
                 F.col("row_id").alias("offset"))
-            self.topic.append(batch, write_id=f"{wave:012d}", num_files=1, order_by=["row_id"])
-            record = self.spark.createDataFrame([(wave, first, last, n)], PROGRESS_SCHEMA)
-            record.coalesce(1).write.mode("append").parquet(self.progress_path)
+            self.topic.append(batch, write_id=f"{wave:012d}", num_files=-(-(last - first + 1) // CHUNKS_PER_TASK),
+                              order_by=["row_id"])
+            left = F.lit(n) - (F.col("id") - first) * size
+            record = self.spark.range(first, last + 1, numPartitions=1).select(
+                F.lit(wave).cast("long").alias("wave"), F.col("id").alias("chunk_id"),
+                F.least(left, F.lit(size)).cast("long").alias("n_messages"))
+            record.write.mode("append").parquet(self.progress_path)
             log.info("sent chunks %d..%d (%d messages)", first, last, n)
             sent += 1
         return sent
 
+    def sent_chunks(self) -> DataFrame:
+        """Every chunk sent so far: its wave, its number and its messages."""
+        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
+
     def published(self) -> DataFrame:
         """Messages on the topic: chunk_id and value as text."""
         return self.topic.read(["chunk_id"]).select("chunk_id", F.col("value").cast("string").alias("value"))

@@ -78,6 +78,6 @@ def test_inferred_schema(spark):
     rows = [("a.csv", 1, "n,i,b,d,flag,t,empty"), ("a.csv", 2, "1,5000000000,1.5,x,TRUE,1,"),
             ("a.csv", 3, "-2,3,2,,false,true,"), ("a.csv", 4, "")]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    got = {r["column_name"]: r["data_type"] for r in landing.infer_landing_schema(lines, 7).collect()}
+    got = {r["column_name"]: r["data_type"] for r in landing.infer_landing_schema(lines).collect()}
     assert got == {"n": "int", "i": "bigint", "b": "double", "d": "string", "flag": "boolean",
                    "t": "string", "empty": "string"}
