@@ -26,8 +26,8 @@ ORDER, BITS = 5, 5
 DISCOUNT = 0.75
 #: Words with more letters count as if they had so many; else long codes and addresses would add up to anything.
 LONGEST_WORD = 12
-#: Labelled documents on which the logistic curve is fitted.
-CURVE_SAMPLE = 50_000
+#: Labelled documents that the two classes are learned from; the shared counts are those of all documents.
+TRAINING_DOCUMENTS = 50_000
 
 
 def _letters(codes: np.ndarray) -> np.ndarray:
@@ -49,13 +49,13 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """Counts ``toxic`` and ``ordinary`` of each ``gram`` in ``docs`` (text, toxic 0/1)."""
+    """Every ``gram`` of ``docs`` (text, toxic), with its counts where ``toxic`` is 1 and where it is 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in runs(batch["text"]):
                 words, firsts, distinct = split_words(texts)
-                labels = batch["toxic"].to_numpy()[row:row + len(texts)]
+                labels = pc.fill_null(batch["toxic"][row:row + len(texts)], -1).to_numpy()
                 toxic = np.repeat(labels, np.diff(np.r_[firsts, len(words)]))
                 grams, begin = word_grams(distinct)
                 sizes = np.diff(np.r_[begin, len(grams)])
@@ -103,7 +103,7 @@ def _shared(grams: np.ndarray) -> np.ndarray:
 
 
 def fit(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Model:
-    """The ratio of both models from their counts; ``grams`` ascend and are distinct."""
+    """The ratio of both models from their counts; ``grams`` ascend, and are all that occur in the corpus."""
     if not len(grams):
         return Model(np.array([-1]), np.zeros(1), np.zeros(1 << BITS * (ORDER - 1)))
     shared, context = _shared(grams), grams >> BITS
@@ -114,7 +114,9 @@ def fit(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Model:
         own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context]
         ratios += sign * np.log(own + left[context] * shared)
         rest += sign * np.log(left)
-    return Model(grams, ratios, rest)
+    # Grams that neither class has seen are as likely as their context says.
+    seen = (toxic > 0) | (ordinary > 0)
+    return Model(grams[seen], ratios[seen], rest) if seen.any() else Model(np.array([-1]), np.zeros(1), rest)
 
 
 def likelihood_ratios(docs: DataFrame, model: Model) -> DataFrame:
@@ -166,12 +168,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
     counts as empty; repeated rows are scored each; other columns are ignored. Without
     labels of both classes every score is the share of toxic labels, or 0.
     """
-    known = known_labels(labels, "toxic").where(~held_out)
-    train = docs.select("doc_id", "text").where(~held_out).join(known, "doc_id")
-    table = count_grams(train).toPandas().sort_values("gram")
+    known = known_labels(labels, "toxic").where(~held_out).withColumn("toxic", F.col("toxic").cast("int"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    known = stored(known, "toxic-labels")
+    # The sample has a fixed number of short rows, so every task can hold it, and no text is moved.
+    table = count_grams(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")).toPandas().sort_values("gram")
     model = fit(*(table[c].to_numpy() for c in ("gram", "toxic", "ordinary")))
     ratios = stored(likelihood_ratios(docs, model), "toxicity")
-    sample = ratios.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CURVE_SAMPLE).toPandas()
+    sample = ratios.join(F.broadcast(known), "doc_id").toPandas().sort_values(["doc_id", "peak"])
     if sample["toxic"].nunique() > 1:
         a, b, c = map(float, logistic_curve(sample[["mean", "peak"]].to_numpy(), sample["toxic"].to_numpy()))
         score = 1 / (1 + F.exp(-(a * F.col("mean") + b * F.col("peak") + c)))
