@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyflow.llm.mixing import mixed_documents
 from tallyflow.llm.packing import pack_documents
 from tallyflow.llm.quality import fit_quality, with_quality
-from tallyflow.llm.scratch import stored
+from tallyflow.llm.scratch import aside, stored
 from tallyflow.llm.secrets import redact_secrets
 from tallyflow.llm.simhash import one_of_each_group
 
@@ -20,7 +20,8 @@ from tallyflow.llm.simhash import one_of_each_group
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the table of labels."""
     model = fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return with_quality(docs, model, "_quality").where(F.col("_quality") >= 0.5).select(*docs.columns)
+    rows, restore = aside(docs, ("doc_id", "text"))
+    return restore(with_quality(rows, model, "_quality").where(F.col("_quality") >= 0.5))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

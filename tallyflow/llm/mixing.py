@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, functions as F
 
-from tallyflow.llm.scratch import stored
+from tallyflow.llm.scratch import aside, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -121,10 +121,11 @@ def mix_sources(docs: DataFrame, weight: Column | None = None) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """``docs`` as the mix has them: each document as many times as it is taken."""
+    docs, restore = aside(docs, ("doc_id", "source", "text"))
     keyed = _keyed(docs, weight)
     plan = mixing_plan(stored(keyed.select("source", "_size", "_hash", "_key"), "sizes"))
     taken = _copies(keyed, plan).where("_copies > 0 and _size > 0")
-    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+    return restore(taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

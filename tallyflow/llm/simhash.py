@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from tallyflow.llm.components import components
-from tallyflow.llm.scratch import stored
+from tallyflow.llm.scratch import aside, stored
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -144,12 +144,13 @@ def group_prints(prints: DataFrame, chosen: Column, most_bits: int = MOST_BITS)
 
 def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that of the least doc_id (null last)."""
+    docs, restore = aside(docs, ("doc_id", "text"))
     rows = stored(fingerprints(docs, words).withColumn("_row", F.monotonically_increasing_id()), "fingerprinted")
     # Of equal doc_ids the first row stays.
     order = F.struct(F.col("doc_id").isNull().alias("_none"), "doc_id", "_row")
     kept = group_prints(rows.select(F.col("_fp").alias("fp"), "doc_id", "_row"), F.min(order), most_bits)
     chosen = kept.select(F.col("found._row").alias("_row")).distinct()
-    return rows.join(chosen, "_row", "left_semi").select(*docs.columns)
+    return restore(rows.join(chosen, "_row", "left_semi"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

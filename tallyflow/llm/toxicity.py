@@ -1,11 +1,13 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-The models predict the letters of words from the four letters before them. A letter
-that a class has not seen after its context is predicted by counts that both classes
-share: in how many different contexts it occurs. So a rare or new form of an insult
+The models predict the letters of words from the six letters before them. A letter
+that a class has not seen after its context is predicted by a shorter model that both
+classes share; it comes from the words of all documents, labelled or not, and backs
+off to in how many different contexts a letter occurs. So a rare or new form of an insult
 is still likelier under the toxic model, while ordinary rare words are not. A text is
 judged by how much likelier the toxic model makes it, per word over its whole length
-and in its two most toxic words; a logistic curve turns that into a probability.
+and in its two most toxic words; a logistic curve, fitted on texts that the models
+haven't seen, turns that into a probability.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tallyflow.llm.scratch import stored
 from tallyflow.llm.words import code_points, runs, split_words
 
-#: Letters of a gram, and bits of a letter: a-z, the end of a word, digits, and four groups of all others.
-ORDER, BITS = 5, 5
+#: Letters of a gram in the models of the classes and in the shared one, and bits of a letter: a-z, the end of a word, digits, and four groups of all others.
+ORDER, SHARED_ORDER, BITS = 7, 5, 5
 DISCOUNT = 0.75
+FEATURES = ["mean", "first", "second"]
+COUNTS = ("toxic", "ordinary", "total")
 #: Words with more letters count as if they had so many; else long codes and addresses would add up to anything.
 LONGEST_WORD = 12
-#: Labelled documents that the two classes are learned from; the shared counts are those of all documents.
-TRAINING_DOCUMENTS = 50_000
+#: Labelled documents that the two classes are learned from; this bounds their models.
+TRAINING_DOCUMENTS = 20_000
 
 
 def _letters(codes: np.ndarray) -> np.ndarray:
@@ -49,23 +53,43 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """Every ``gram`` of ``docs`` (text, toxic), with its counts where ``toxic`` is 1 and where it is 0."""
+    """Counts of grams in ``docs`` (text, toxic): short ones of all rows, long ones of rows with a label.
+
+    A ``long`` gram has counts ``toxic`` and ``ordinary``, a short one ``total``. There
+    are at most 2 ** 25 short grams, however large the corpus.
+    """
+
+    def table(grams: np.ndarray, long: bool, **counts: np.ndarray) -> pa.RecordBatch:
+        found, place = np.unique(grams, return_inverse=True)
+        sums = {n: np.bincount(place, counts[n], len(found)) if n in counts else np.zeros(len(found)) for n in COUNTS}
+        return pa.RecordBatch.from_pydict({"long": np.full(len(found), long), "gram": found,
+                                           **{n: x.astype(np.int64) for n, x in sums.items()}})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in runs(batch["text"]):
                 words, firsts, distinct = split_words(texts)
                 labels = pc.fill_null(batch["toxic"][row:row + len(texts)], -1).to_numpy()
-                toxic = np.repeat(labels, np.diff(np.r_[firsts, len(words)]))
+                label = np.repeat(labels, np.diff(np.r_[firsts, len(words)]))
                 grams, begin = word_grams(distinct)
                 sizes = np.diff(np.r_[begin, len(grams)])
-                found, place = np.unique(grams, return_inverse=True)
-                counts = [np.bincount(place, np.repeat(np.bincount(words[toxic == k], minlength=len(distinct)), sizes),
-                                      len(found)).astype(np.int64) for k in (1, 0)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *counts)], ["gram", "toxic", "ordinary"])
+                toxic, ordinary, total = (np.repeat(np.bincount(words[label == k] if k is not None else words,
+                                                                minlength=len(distinct)), sizes) for k in (1, 0, None))
+                yield table(grams & (1 << BITS * SHARED_ORDER) - 1, False, total=total)
+                known = toxic + ordinary > 0
+                yield table(grams[known], True, toxic=toxic[known], ordinary=ordinary[known])
+
+    counted = docs.select("text", F.col("toxic").cast("int")).mapInArrow(
+        count, "long boolean, gram long, toxic long, ordinary long, total long")
+    return counted.groupBy("long", "gram").agg(*(F.sum(n).alias(n) for n in COUNTS))
+
 
-    counted = docs.select("text", F.col("toxic").cast("int")).mapInArrow(count, "gram long, toxic long, ordinary long")
-    return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
+    """Values of ``wanted`` among ascending ``keys``, and ``other`` where they are missing."""
+    if not len(keys):
+        return np.zeros(len(wanted)) + other
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], other)
 
 
 @dataclass
@@ -74,53 +98,47 @@ class Model:
 
     grams: np.ndarray
     ratios: np.ndarray
+    contexts: np.ndarray
     context_ratios: np.ndarray
 
     def word_ratios(self, words: pa.Array) -> np.ndarray:
         """Log-likelihood ratio of each of ``words``."""
         grams, firsts = word_grams(words)
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        ratios = np.where(self.grams[at] == grams, self.ratios[at], self.context_ratios[grams >> BITS])
+        ratios = _find(self.grams, self.ratios, grams, _find(self.contexts, self.context_ratios, grams >> BITS, 0.0))
         letters = np.diff(np.r_[firsts, len(grams)])
         return np.add.reduceat(ratios, firsts) * np.minimum(1, LONGEST_WORD / letters)
 
 
-def _shared(grams: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probability of the last letter of ``grams`` with their first letter left out."""
-    levels = []
-    for order in range(ORDER - 1, 0, -1):
-        grams, below, kinds = np.unique(grams & (1 << BITS * order) - 1, return_inverse=True, return_counts=True)
-        levels.append((grams, below, kinds))
+def shared_chances(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Interpolated Kneser-Ney probability of the last letter of each of the ascending short ``grams``."""
+    levels, below = [(grams, counts)], []
+    for order in range(SHARED_ORDER - 1, 0, -1):
+        suffixes, place, kinds = np.unique(levels[-1][0] & (1 << BITS * order) - 1, return_inverse=True, return_counts=True)
+        levels.append((suffixes, kinds))
+        below.append(place)
     chance = np.full(1, 1 / (1 << BITS))
-    for i in range(len(levels) - 1, -1, -1):
-        grams, below, kinds = levels[i]
+    for (grams, counts), place in zip(levels[::-1], [0, *below[::-1]]):
         _, context = np.unique(grams >> BITS, return_inverse=True)
-        total, different = np.bincount(context, kinds), np.bincount(context)
-        lower = chance if i + 1 < len(levels) else np.full(len(grams), chance[0])
-        own = (kinds - DISCOUNT) / total[context] + DISCOUNT * different[context] / total[context] * lower
-        chance = own[below]
+        total, different = np.bincount(context, counts)[context], np.bincount(context)[context]
+        chance = (counts - DISCOUNT + DISCOUNT * different * chance[place]) / total
     return chance
 
 
-def fit(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Model:
-    """The ratio of both models from their counts; ``grams`` ascend, and are all that occur in the corpus."""
-    if not len(grams):
-        return Model(np.array([-1]), np.zeros(1), np.zeros(1 << BITS * (ORDER - 1)))
-    shared, context = _shared(grams), grams >> BITS
-    ratios, rest = np.zeros(len(grams)), np.zeros(1 << BITS * (ORDER - 1))
+def fit(short: np.ndarray, totals: np.ndarray, grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Model:
+    """The ratio of both models from the counts of short and long grams; both ascend."""
+    shared = _find(short, shared_chances(short, totals), grams & (1 << BITS * SHARED_ORDER) - 1, 0.0) if len(grams) else 0
+    contexts, context = np.unique(grams >> BITS, return_inverse=True)
+    ratios, rest = np.zeros(len(grams)), np.zeros(len(contexts))
     for counts, sign in ((toxic, 1), (ordinary, -1)):
-        total = np.bincount(context, counts, len(rest))
-        left = np.where(total > 0, DISCOUNT * np.bincount(context, counts > 0, len(rest)) / np.maximum(total, 1), 1)
-        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context]
-        ratios += sign * np.log(own + left[context] * shared)
+        total = np.bincount(context, counts, len(contexts))
+        left = np.where(total > 0, DISCOUNT * np.bincount(context, counts > 0, len(contexts)) / np.maximum(total, 1), 1)
+        ratios += sign * np.log(np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context] + left[context] * shared)
         rest += sign * np.log(left)
-    # Grams that neither class has seen are as likely as their context says.
-    seen = (toxic > 0) | (ordinary > 0)
-    return Model(grams[seen], ratios[seen], rest) if seen.any() else Model(np.array([-1]), np.zeros(1), rest)
+    return Model(grams, ratios.astype(np.float32), contexts, rest.astype(np.float32))
 
 
 def likelihood_ratios(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``mean``: the ratio per word of the text, and ``peak``: that of its two most toxic words."""
+    """``doc_id``, ``mean``: the ratio per word of the text, and those of its most toxic words, ``first`` and ``second``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +155,9 @@ def likelihood_ratios(docs: DataFrame, model: Model) -> DataFrame:
                 second = np.where(sizes > 1, np.maximum.reduceat(ratios_left, firsts), 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][row:row + len(texts)], pa.array(np.add.reduceat(ratios, firsts) / sizes),
-                     pa.array((top + second) / 2)], ["doc_id", "mean", "peak"])
+                     pa.array(top), pa.array(second)], ["doc_id", "mean", "first", "second"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compare, "doc_id long, mean double, peak double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compare, "doc_id long, mean double, first double, second double")
 
 
 def logistic_curve(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
@@ -170,15 +188,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
     """
     known = known_labels(labels, "toxic").where(~held_out).withColumn("toxic", F.col("toxic").cast("int"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    known = stored(known, "toxic-labels")
+    known = stored(known.withColumn("for_curve", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0), "toxic-labels")
     # The sample has a fixed number of short rows, so every task can hold it, and no text is moved.
-    table = count_grams(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")).toPandas().sort_values("gram")
-    model = fit(*(table[c].to_numpy() for c in ("gram", "toxic", "ordinary")))
+    table = count_grams(docs.select("doc_id", "text").join(F.broadcast(known.where("not for_curve")), "doc_id", "left")).toPandas().sort_values("gram")
+    short, long = table[~table["long"]], table[table["long"]]
+    model = fit(*(short[c].to_numpy() for c in ("gram", "total")), *(long[c].to_numpy() for c in ("gram", "toxic", "ordinary")))
     ratios = stored(likelihood_ratios(docs, model), "toxicity")
-    sample = ratios.join(F.broadcast(known), "doc_id").toPandas().sort_values(["doc_id", "peak"])
+    sample = ratios.join(F.broadcast(known.where("for_curve")), "doc_id").toPandas().sort_values(["doc_id", *FEATURES])
     if sample["toxic"].nunique() > 1:
-        a, b, c = map(float, logistic_curve(sample[["mean", "peak"]].to_numpy(), sample["toxic"].to_numpy()))
-        score = 1 / (1 + F.exp(-(a * F.col("mean") + b * F.col("peak") + c)))
+        *slopes, constant = map(float, logistic_curve(sample[FEATURES].to_numpy(), sample["toxic"].to_numpy()))
+        score = 1 / (1 + F.exp(-sum((a * F.col(f) for a, f in zip(slopes, FEATURES)), F.lit(constant))))
     else:
         score = F.lit(float(sample["toxic"].mean()) if len(sample) else 0.0)
     return ratios.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
