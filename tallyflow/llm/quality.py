@@ -59,7 +59,10 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     length = np.diff(np.r_[starts, len(words)])
     owner = np.repeat(np.arange(len(starts)), length)
 
-    chars = np.add.reduceat(held[words], starts, axis=0)
+    # A few thousand passages at a time, so that a very long text needs little memory.
+    ends = np.r_[starts[1:], len(words)]
+    chars = np.concatenate([np.add.reduceat(held[words[starts[i]:ends[i:i + 4096][-1]]], starts[i:i + 4096] - starts[i], axis=0)
+                            for i in range(0, len(starts), 4096)])
     total = np.maximum(chars.sum(axis=1), 1)
     different = np.bincount(np.unique(owner * len(distinct) + words) // len(distinct), minlength=len(starts))
     again = np.zeros(len(words))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time.
-RUN_BYTES = 1 << 24
+RUN_BYTES = 1 << 22
 
 
 def runs(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
