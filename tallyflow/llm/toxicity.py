@@ -31,7 +31,7 @@ COUNTS = ("toxic", "ordinary", "total")
 #: Words with more letters count as if they had so many; else long codes and addresses would add up to anything.
 LONGEST_WORD = 12
 #: Labelled documents that the two classes are learned from; this bounds their models.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 8_000
 
 
 def _letters(codes: np.ndarray) -> np.ndarray:
@@ -190,9 +190,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     known = stored(known.withColumn("for_curve", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0), "toxic-labels")
     # The sample has a fixed number of short rows, so every task can hold it, and no text is moved.
-    table = count_grams(docs.select("doc_id", "text").join(F.broadcast(known.where("not for_curve")), "doc_id", "left")).toPandas().sort_values("gram")
-    short, long = table[~table["long"]], table[table["long"]]
-    model = fit(*(short[c].to_numpy() for c in ("gram", "total")), *(long[c].to_numpy() for c in ("gram", "toxic", "ordinary")))
+    grams = stored(count_grams(docs.select("doc_id", "text").join(F.broadcast(known.where("not for_curve")), "doc_id", "left")), "grams")
+
+    def counts(rows: DataFrame, *names: str) -> list[np.ndarray]:
+        """Columns of ``rows`` in ascending order of their first one."""
+        table = rows.select(*names).toArrow()
+        order = pc.sort_indices(table[names[0]])
+        return [table[n].take(order).to_numpy() for n in names]
+
+    model = fit(*counts(grams.where("not long"), "gram", "total"), *counts(grams.where("long"), "gram", "toxic", "ordinary"))
     ratios = stored(likelihood_ratios(docs, model), "toxicity")
     sample = ratios.join(F.broadcast(known.where("for_curve")), "doc_id").toPandas().sort_values(["doc_id", *FEATURES])
     if sample["toxic"].nunique() > 1:
