@@ -78,7 +78,7 @@ def dedupe_republished(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_republished_stream(messages: DataFrame, delay: str) -> DataFrame:
-    """Streaming form: drop a value seen again within ``delay`` of event time.
+    """Streaming form: drop a value seen again on its topic within ``delay`` of event time.
 
     Null and empty values are not records and all pass. ``delay`` bounds the state: a
     copy republished later than that after the first is kept, and a message that
@@ -86,5 +86,5 @@ def dedupe_republished_stream(messages: DataFrame, delay: str) -> DataFrame:
     delay above the longest time between copies and above the worst lateness.
     """
     has_value = F.coalesce(F.length("value") > 0, F.lit(False))
-    records = messages.where(has_value).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["value"])
+    records = messages.where(has_value).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "value"])
     return records.unionByName(messages.where(~has_value))

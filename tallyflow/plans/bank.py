@@ -15,18 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.codec import JSON_TIME_OPTIONS, json_decode, json_encode, ratio
-from ..operators import metrics, numbering, profile, reports
+from ..operators import audit, metrics, numbering, profile, reports, spelling
 from ..operators.messages import (corrupt_messages, decode_messages, dedupe_republished,
-                                  repeated_values)
+                                  dedupe_republished_stream, repeated_values)
 from ..schemas import CONTACT_FIELDS, CONTACT_SCHEMA, EVENTS_SCHEMA, LOG_SCHEMAS
 from ..session import work_dir
 from ..sources import landing
 from ..sources.sinks import ParquetStore
 from ..sources.tables import read_table, table_path
 from ..sources.transport import FolderTopic, table_stream
-from ..streaming import running
+from ..streaming import running, trend
 from ..streaming.ingest import IngestJob
 from ..streaming.publish import CHUNKS_PER_WRITE, ChunkPublisher, chunked_messages
+from .dashboard import dashboard_tiles
 
 RECORD_ORDER = ("source_file", "line_no")
 TOPIC_ORDER = ("partition", "offset")
@@ -223,6 +224,16 @@ def retried_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.retried_batches(_log(spark, tables_dir, "yes_rate_by_contact"))
 
 
+def audit_logs_against_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of the partial logs beside those of the raw table, to find what was stored twice or lost."""
+    return audit.audit_logs(_records(spark, tables_dir), {n: _log(spark, tables_dir, n) for n in LOG_SCHEMAS})
+
+
+def unify_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All records with the text fields in their usual spellings."""
+    return spelling.unify_spellings(_records(spark, tables_dir))
+
+
 # ---- landed CSV ----------------------------------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,6 +317,41 @@ def backlog_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/result")
 
 
+def daily_yes_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscription rate per day of the topic's messages, and over the last seven days."""
+    work = work_dir(spark, "trend")
+    running.run_complete(trend.running_days(topic_source(spark, tables_dir)), f"{work}/days", f"{work}/checkpoint")
+    return trend.with_last_days(spark.read.parquet(f"{work}/days"))
+
+
+def stream_dedupe_within_watermark(spark: SparkSession, tables_dir: str, delay: str | None = None) -> DataFrame:
+    """Run the topic through the stream that drops republished copies; return the messages that remain.
+
+    Values are remembered for ``delay`` of message time, by default for as long as the
+    stored topic lasts, so that no copy passes and no late message is lost.
+    """
+    if delay is None:
+        first, last = _messages(spark, tables_dir).agg(F.unix_seconds(F.min("timestamp")), F.unix_seconds(F.max("timestamp"))).first()
+        delay = f"{(last or 0) - (first or 0) + 60} seconds"
+    work = work_dir(spark, "stream-dedupe")
+    kept = dedupe_republished_stream(topic_source(spark, tables_dir), delay)
+    running.run_to_files(kept.select("topic", "partition", "offset", "value"), f"{work}/result", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/result")
+
+
+def uploads_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store uploaded lines (bad ones apart), publish the good ones, ingest the topic and return all tiles."""
+    work = work_dir(spark, "uploads")
+    landing.store_landing(_lines(spark, tables_dir), f"{work}/landing")
+    messages = chunked_messages(landing.stored_records(spark, f"{work}/landing"), "file_name", "line_no")
+    topic = FolderTopic(spark, f"{work}/topic", "bank-contacts")
+    if not ChunkPublisher(spark, topic, work).publish(messages):
+        topic.append(messages.select("key", "value"), "none")  # a topic without messages can be read too
+    job = ingest_job(spark, work)
+    job.run(topic.stream())
+    return dashboard_tiles(job.raw_table(), {n: job.log_table(n) for n in LOG_SCHEMAS})
+
+
 def message_source_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "message-text")
     running.run_to_files(running.message_text(topic_source(spark, tables_dir)), f"{work}/result",

@@ -6,8 +6,8 @@ complete batches. The housing log is written last and has a row for every batch
 with messages, so it tells which batches are complete; a batch without a "yes" row,
 which some logs don't mention, still counts. Rows without a batch id, written before
 ids were stored, are always included. The tiles come back as one long
-table: ``tile``, ``position`` (order within the tile), ``label``, ``column``
-and ``value``.
+table: ``tile``, ``label`` (the group), ``series`` (what is counted: all, or rows of one
+outcome), ``position`` (the rank of a job), ``amount`` and ``ratio`` (a share or rate).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators import reports
-from ..schemas import LOG_SCHEMAS
+from ..schemas import LOG_SCHEMAS, YES
 from ..sources.tables import read_table
 
 
@@ -31,32 +31,35 @@ def consistent_cut(logs: dict[str, DataFrame], last_written: str = "deposit_by_h
     return {n: df if n == last_written else limited(df) for n, df in logs.items()}
 
 
-def _tile(df: DataFrame, tile: str, label: Column, position: Column, **measures: Column) -> DataFrame:
-    parts = [df.select(F.lit(tile).alias("tile"), position.cast("int").alias("position"),
-                       label.cast("string").alias("label"), F.lit(name).alias("column"),
-                       value.cast("double").alias("value"))
-             for name, value in measures.items()]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def _tile(df: DataFrame, tile: str, label: Column | None, series: Column | None, amount: str,
+          ratio: str | None = None, position: str | None = None) -> DataFrame:
+    def column(name: str | None) -> Column:
+        return F.lit(None) if name is None else F.col(name)
 
+    text = [F.lit(None) if c is None else c for c in (label, series)]
+    return df.select(F.lit(tile).alias("tile"), text[0].cast("string").alias("label"), text[1].cast("string").alias("series"),
+                     column(position).cast("int").alias("position"), column(amount).cast("bigint").alias("amount"),
+                     column(ratio).cast("double").alias("ratio"))
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "bank_records")
-    logs = consistent_cut({n: read_table(spark, tables_dir, n) for n in LOG_SCHEMAS})
-    total = reports.raw_row_total(raw)
-    marital = reports.share_of_total(logs["deposit_by_marital"], "marital")
-    education = reports.share_of_total(logs["deposit_by_education"], "education")
-    ranking = reports.job_ranking(logs["deposit_by_job"])
+
+def dashboard_tiles(raw: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
+    """All tiles from the raw table and the five logs, laid out as the module says."""
+    logs = consistent_cut(logs)
+    shares = {key: reports.share_of_total(logs[f"deposit_by_{key}"], key) for key in ("marital", "education")}
     rate = reports.contact_rate(logs["yes_rate_by_contact"])
-    pivot = reports.housing_pivot(logs["deposit_by_housing"])
+    yes = F.lit(YES)
     tiles = [
-        _tile(total, "raw_row_total", F.col("n_rows_text"), F.lit(1), n_rows=F.col("n_rows")),
-        _tile(marital, "marital_share", F.col("marital"), F.lit(None),
-              nb_depots=F.col("nb_depots"), share=F.col("share")),
-        _tile(education, "education_share", F.col("education"), F.lit(None),
-              nb_depots=F.col("nb_depots"), share=F.col("share")),
-        _tile(ranking, "job_ranking", F.col("job"), F.col("position"), nb_depots=F.col("nb_depots")),
-        _tile(rate, "contact_rate", F.col("contact"), F.lit(None),
-              total=F.col("total"), yes_count=F.col("yes_count"), yes_rate=F.col("yes_rate")),
-        _tile(pivot, "housing_pivot", F.col("housing"), F.lit(None), no=F.col("no"), yes=F.col("yes")),
+        _tile(reports.raw_row_total(raw), "raw_rows", F.col("n_rows_text"), None, "n_rows"),
+        *[_tile(df, key, F.col(key), yes, "nb_depots", ratio="share") for key, df in shares.items()],
+        _tile(reports.job_ranking(logs["deposit_by_job"]), "job", F.col("job"), yes, "nb_depots", position="position"),
+        _tile(rate, "contact", F.col("contact"), F.lit("total"), "total"),
+        _tile(rate, "contact", F.col("contact"), yes, "yes_count", ratio="yes_rate"),
+        _tile(reports.housing_totals(logs["deposit_by_housing"]), "housing", F.col("housing"), F.col("deposit"), "nb"),
     ]
-    return reduce(lambda a, b: a.unionByName(b), tiles)
+    return reduce(DataFrame.unionByName, tiles)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tiles from the stored tables."""
+    return dashboard_tiles(read_table(spark, tables_dir, "bank_records"),
+                           {n: read_table(spark, tables_dir, n) for n in LOG_SCHEMAS})
