@@ -6,8 +6,9 @@ classes share; it comes from the words of all documents, labelled or not, and ba
 off to in how many different contexts a letter occurs. So a rare or new form of an insult
 is still likelier under the toxic model, while ordinary rare words are not. A text is
 judged by how much likelier the toxic model makes it, per word over its whole length
-and in its two most toxic words; a logistic curve, fitted on texts that the models
-haven't seen, turns that into a probability.
+and in its two most toxic words; a logistic curve turns that into a probability. It is
+fitted on a sample of texts with models that haven't seen them; the models that score
+the documents then learn from all labelled texts.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ from tallyflow.llm.words import code_points, runs, split_words
 ORDER, SHARED_ORDER, BITS = 7, 5, 5
 DISCOUNT = 0.75
 FEATURES = ["mean", "first", "second"]
-COUNTS = ("toxic", "ordinary", "total")
+#: Counts of a gram: in the texts of each class, in those of them that the curve is fitted on, and in all texts.
+CLASSES = ("ordinary", "toxic", "curve_ordinary", "curve_toxic")
+COUNTS = (*CLASSES, "total")
 #: Words with more letters count as if they had so many; else long codes and addresses would add up to anything.
 LONGEST_WORD = 12
-#: Labelled documents that the two classes are learned from; this bounds their models.
-TRAINING_DOCUMENTS = 8_000
+#: Documents of each class that the curve is fitted on, a quarter of the class at most.
+CURVE_DOCUMENTS = 1_000
 
 
 def _letters(codes: np.ndarray) -> np.ndarray:
@@ -53,10 +56,10 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """Counts of grams in ``docs`` (text, toxic): short ones of all rows, long ones of rows with a label.
+    """Counts of grams in ``docs`` (text, toxic, for_curve): short ones of all rows, long ones of rows with a label.
 
-    A ``long`` gram has counts ``toxic`` and ``ordinary``, a short one ``total``. There
-    are at most 2 ** 25 short grams, however large the corpus.
+    A ``long`` gram has the counts of ``CLASSES``, a short one ``total``. There are at
+    most 2 ** 25 short grams, however large the corpus.
     """
 
     def table(grams: np.ndarray, long: bool, **counts: np.ndarray) -> pa.RecordBatch:
@@ -69,18 +72,18 @@ def count_grams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row, texts in runs(batch["text"]):
                 words, firsts, distinct = split_words(texts)
-                labels = pc.fill_null(batch["toxic"][row:row + len(texts)], -1).to_numpy()
+                labels = pc.fill_null(batch["place"][row:row + len(texts)], -1).to_numpy()
                 label = np.repeat(labels, np.diff(np.r_[firsts, len(words)]))
                 grams, begin = word_grams(distinct)
                 sizes = np.diff(np.r_[begin, len(grams)])
-                toxic, ordinary, total = (np.repeat(np.bincount(words[label == k] if k is not None else words,
-                                                                minlength=len(distinct)), sizes) for k in (1, 0, None))
-                yield table(grams & (1 << BITS * SHARED_ORDER) - 1, False, total=total)
-                known = toxic + ordinary > 0
-                yield table(grams[known], True, toxic=toxic[known], ordinary=ordinary[known])
-
-    counted = docs.select("text", F.col("toxic").cast("int")).mapInArrow(
-        count, "long boolean, gram long, toxic long, ordinary long, total long")
+                count_words = lambda some: np.repeat(np.bincount(some, minlength=len(distinct)), sizes)
+                yield table(grams & (1 << BITS * SHARED_ORDER) - 1, False, total=count_words(words))
+                known = count_words(words[label >= 0]) > 0
+                yield table(grams[known], True, **{n: count_words(words[label == k])[known] for k, n in enumerate(CLASSES)})
+
+    place = F.col("toxic").cast("int") + F.when(F.col("for_curve"), 2).otherwise(0)
+    counted = docs.select("text", place.alias("place")).mapInArrow(
+        count, "long boolean, gram long, " + ", ".join(f"{n} long" for n in COUNTS))
     return counted.groupBy("long", "gram").agg(*(F.sum(n).alias(n) for n in COUNTS))
 
 
@@ -160,15 +163,25 @@ def likelihood_ratios(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compare, "doc_id long, mean double, first double, second double")
 
 
-def logistic_curve(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Weights of ``features`` and a constant in a penalised logistic regression, by Newton's method."""
-    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
+def logistic_curve(features: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, penalty: float = 1.0,
+                   steps: int = 50) -> np.ndarray:
+    """Weights of ``features`` and a constant in a penalised logistic regression, by Newton's method.
+
+    Each row counts as often as the number of documents that it ``stands_for``.
+    """
+    mean = np.average(features, axis=0, weights=stands_for)
+    spread = np.sqrt(np.average((features - mean) ** 2, axis=0, weights=stands_for)) + 1e-9
     x = np.column_stack([(features - mean) / spread, np.ones(len(features))])
     weights, ridge = np.zeros(x.shape[1]), np.diag([penalty] * features.shape[1] + [1e-3])
+    loss = lambda w: stands_for @ np.logaddexp(0, (1 - 2 * labels) * (x @ w)) + w @ ridge @ w / 2
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - p) - ridge @ weights
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+        slope = x.T @ (stands_for * (labels - p)) - ridge @ weights
+        step = np.linalg.solve((x * (stands_for * p * (1 - p))[:, None]).T @ x + ridge, slope)
+        # Where one class is rare, a whole step can lead too far.
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights += step
     scaled = weights[:-1] / spread
     return np.r_[scaled, weights[-1] - scaled @ mean]
 
@@ -187,10 +200,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
     labels of both classes every score is the share of toxic labels, or 0.
     """
     known = known_labels(labels, "toxic").where(~held_out).withColumn("toxic", F.col("toxic").cast("int"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    known = stored(known.withColumn("for_curve", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0), "toxic-labels")
-    # The sample has a fixed number of short rows, so every task can hold it, and no text is moved.
-    grams = stored(count_grams(docs.select("doc_id", "text").join(F.broadcast(known.where("not for_curve")), "doc_id", "left")), "grams")
+    known = known.where("toxic in (0, 1)").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = stored(known.withColumn("draw", F.xxhash64("doc_id")), "toxic-labels")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    for_curve = F.lit(False)
+    for k, n in sizes.items():
+        drawn = known.where(F.col("toxic") == k).select("draw").orderBy("draw").limit(min(CURVE_DOCUMENTS, -(-n // 4)))
+        for_curve |= (F.col("toxic") == k) & (F.col("draw") <= drawn.agg(F.max("draw")).first()[0])
+    known = known.select("doc_id", "toxic", for_curve.alias("for_curve"))
+    # Without a hint, texts stay where they are as long as the labels are small enough to be sent to them.
+    grams = stored(count_grams(docs.select("doc_id", "text").join(known, "doc_id", "left")), "grams")
 
     def counts(rows: DataFrame, *names: str) -> list[np.ndarray]:
         """Columns of ``rows`` in ascending order of their first one."""
@@ -198,14 +217,19 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
         order = pc.sort_indices(table[names[0]])
         return [table[n].take(order).to_numpy() for n in names]
 
-    model = fit(*counts(grams.where("not long"), "gram", "total"), *counts(grams.where("long"), "gram", "toxic", "ordinary"))
-    ratios = stored(likelihood_ratios(docs, model), "toxicity")
-    sample = ratios.join(F.broadcast(known.where("for_curve")), "doc_id").toPandas().sort_values(["doc_id", *FEATURES])
-    if sample["toxic"].nunique() > 1:
-        *slopes, constant = map(float, logistic_curve(sample[FEATURES].to_numpy(), sample["toxic"].to_numpy()))
+    short = counts(grams.where("not long"), "gram", "total")
+    long, ordinary, toxic, curve_ordinary, curve_toxic = counts(grams.where("long"), "gram", *CLASSES)
+    if len(sizes) > 1:
+        sample = docs.select("doc_id", "text").join(F.broadcast(known.where("for_curve").select("doc_id")), "doc_id")
+        seen = likelihood_ratios(sample, fit(*short, long, toxic, ordinary))
+        seen = seen.join(F.broadcast(known.where("for_curve")), "doc_id").toPandas().sort_values(["doc_id", *FEATURES])
+        label = seen["toxic"].to_numpy()
+        stands_for = np.array([sizes[k] for k in (0, 1)])[label] / np.bincount(label, minlength=2)[label]
+        *slopes, constant = map(float, logistic_curve(seen[FEATURES].to_numpy(), label, stands_for))
         score = 1 / (1 + F.exp(-sum((a * F.col(f) for a, f in zip(slopes, FEATURES)), F.lit(constant))))
     else:
-        score = F.lit(float(sample["toxic"].mean()) if len(sample) else 0.0)
+        score = F.lit(float(max(sizes, default=0)))
+    ratios = likelihood_ratios(docs, fit(*short, long, toxic + curve_toxic, ordinary + curve_ordinary))
     return ratios.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -33,6 +33,18 @@ def test_odd_rows_get_scores(spark, odd_docs, no_docs):
         assert scores(no_docs, labels, F.lit(False)).count() == 0
 
 
+def test_rare_toxic_texts_are_learned_from_all_labels(spark):
+    """Made-up texts: few are toxic, and they come last in the order in which samples are drawn."""
+    rng = random.Random(2)
+    ids = [r["id"] for r in spark.range(9_000).orderBy(F.xxhash64("id")).collect()]
+    toxic = set(ids[-24:])
+    plain = ["river", "stone", "market", "window", "paper", "garden", "winter", "letter"]
+    rows = [(i, " ".join(rng.choices(plain, k=12) + ["zgrobnak"] * (i in toxic)), int(i in toxic)) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity_scores(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") % 5 == 0)
+    assert {r["doc_id"] for r in got.where("predicted = 1").collect()} == toxic
+
+
 def test_cells_come_in_order():
     rng = np.random.default_rng(0)
     a, b = rng.normal(size=6), rng.normal(size=5)
