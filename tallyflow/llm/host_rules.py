@@ -3,7 +3,7 @@
 Every document is measured against simple rules on its text. The share of a host's
 documents that fail any rule is shrunk towards that of all hosts by a beta prior
 fitted to the hosts themselves, so that a host with two bad pages isn't judged like
-one with two thousand. The verdict on the host then holds for all its documents.
+one with two thousand. A document stays if it passes all rules and its host does too.
 Everything is DataFrame expressions; no text leaves the JVM.
 """
 
@@ -99,7 +99,7 @@ def host_verdicts(docs: DataFrame) -> DataFrame:
     rates = hosts.select(F.col("source").alias("_host"), ((F.col("failed") + a) / (F.col("n") + a + b)).alias("host_failure_rate"))
     return rows.join(rates, F.col("source").eqNullSafe(F.col("_host"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("host_failure_rate") <= MOST_FAILURES)).alias("kept"), "host_failure_rate")
+        (~failed & (F.col("host_failure_rate") <= MOST_FAILURES)).alias("kept"), "host_failure_rate")
 
 
 def document_host_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
