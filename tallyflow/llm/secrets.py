@@ -25,11 +25,14 @@ class Rule:
     """A kind of secret; matches whose ``value`` group is shorter than ``least`` don't count.
 
     Expressions may use characters and sets of ASCII, groups, alternatives and greedy repeats.
+    ``rest`` is what belongs to the secret after the expression, if it's there; it has no
+    part in finding secrets, must match an empty text too, and may be any expression.
     """
 
     kind: str
     pattern: str
     least: int = 0
+    rest: str = ""
 
 
 #: A run shorter than its least length never hides a longer match, so the length of hex
@@ -39,8 +42,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A key's lines up to its END line; without one, the header and base64 lines that follow, the last of any length.
+#: Line ends may be written as escapes, as in JSON.
+_LINE_END = r"(?:\s|\\[rn])+"
+_KEY_LINES = (
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_LINE_END}(?:(?:Proc-Type|DEK-Info): [^\r\n\\]+|[A-Za-z0-9+/]{{16,}}={{0,2}}))+"
+    rf"(?:{_LINE_END}[A-Za-z0-9+/]{{1,15}}={{0,2}}(?=[\r\n\\\"']|$))?|)")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_LINES),
     Rule("hub_token", r"gh[opsur]_(?P<value>[A-Za-z0-9]+)", 36),
     Rule("chat_token", r"xox[abprs]-(?P<value>[A-Za-z0-9-]+)", 10),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
@@ -115,7 +125,7 @@ class Scanner:
 
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
-        self.exact = [re.compile(r.pattern.encode()) for r in rules]
+        self.exact = [re.compile((r.pattern + r.rest).encode()) for r in rules]
         net = _Backwards()
         start = net.state()
         ends = [net.add(parser.parse(r.pattern), start) for r in rules]
