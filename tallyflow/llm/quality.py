@@ -20,9 +20,10 @@ from tallyflow.llm.toxicity import known_labels
 from tallyflow.llm.words import code_points, runs, split_words
 
 PASSAGE_WORDS = 32
-#: Labelled documents to learn from, and passages of each (evenly spaced) that take part.
+#: Labelled documents to learn from, with all their passages.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_PASSAGES = 128
+#: Passages whose gradient is computed at a time.
+BLOCK_PASSAGES = 1 << 16
 #: Kinds of characters: lower-case, upper-case and other letters, digits, and ASCII marks one by one.
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 KINDS = 4 + len(MARKS)
@@ -120,11 +121,19 @@ def train(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: i
     shapes = {"encode": (features.shape[1], HIDDEN), "shift": HIDDEN, "see": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN),
               "attend": HIDDEN, "score": HIDDEN, "base": ()}
     weights = {k: np.asarray(draw.normal(0, 0.3, s)) * (k not in ("shift", "base")) for k, s in shapes.items()}
-    model = Attention(features.mean(axis=0), features.std(axis=0) + 0.02, weights)
-    x = (features - model.mean) / model.spread
+    model = Attention(features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 0.02, weights)
+    # Whole documents, in blocks that bound what a step needs beside the features.
+    cuts = [*np.unique(firsts // BLOCK_PASSAGES, return_index=True)[1], len(firsts)]
+    ends = np.r_[firsts, len(features)]
+    blocks = [(features[ends[a]:ends[b]], firsts[a:b] - firsts[a], labels[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    def slopes() -> dict[str, np.ndarray]:
+        parts = [(model.slopes((x - model.mean) / model.spread, f, y), len(y) / len(labels)) for x, f, y in blocks]
+        return {k: sum(part[k] * share for part, share in parts) for k in weights}
+
     first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        for k, slope in model.slopes(x, firsts, labels).items():
+        for k, slope in slopes().items():
             slope = slope + decay * weights[k]
             first[k] = 0.9 * first[k] + 0.1 * slope
             second[k] = 0.99 * second[k] + 0.01 * slope ** 2
@@ -144,9 +153,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = No
             for row, texts in runs(batch["text"]):
                 features, firsts = passages(texts)
                 bags = np.split(features, firsts[1:])
-                few = [x[np.unique(np.linspace(0, len(x) - 1, TRAINING_PASSAGES).astype(int))] for x in bags]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in few], pa.binary()), batch["quality"][row:row + len(texts)]],
+                    [pa.array([x.tobytes() for x in bags], pa.binary()), batch["quality"][row:row + len(texts)]],
                     ["passages", "quality"])
 
     # The sample has a fixed number of short rows, so every task can hold it.
@@ -156,7 +164,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = No
         return float(bags["quality"].mean()) if len(bags) else 0.0
     features = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in bags["passages"]]
     sizes = np.array([len(x) for x in features])
-    return train(np.concatenate(features).astype(float), np.cumsum(sizes) - sizes, bags["quality"].to_numpy())
+    return train(np.concatenate(features), np.cumsum(sizes) - sizes, bags["quality"].to_numpy())
 
 
 def with_quality(docs: DataFrame, model: Attention | float, column: str = "score") -> DataFrame:
