@@ -18,8 +18,13 @@ from tallyflow.llm.simhash import one_of_each_group
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the table of labels."""
+    """Documents that the quality classifier accepts; it learns from the table of labels.
+
+    All documents stay when none of them has a label, as there is nothing to learn from.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    if model is None:
+        return docs
     rows, restore = aside(docs, ("doc_id", "text"))
     return restore(with_quality(rows, model, "_quality").where(F.col("_quality") >= 0.5))
 

@@ -141,8 +141,8 @@ def train(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: i
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = None) -> Attention | float:
-    """Learn from at most ``TRAINING_DOCUMENTS`` labelled rows; with one class only, the share of label 1."""
+def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = None) -> Attention | float | None:
+    """Learn from at most ``TRAINING_DOCUMENTS`` labelled rows; with one class only, the share of label 1, and None without labels."""
     known = known_labels(labels, "quality")
     if held_out is not None:
         known = known.where(~held_out)
@@ -161,7 +161,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = No
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("quality").cast("int"))
     bags = rows.mapInArrow(encode, "passages binary, quality int").toPandas().sort_values(["passages", "quality"])
     if bags["quality"].nunique() < 2:
-        return float(bags["quality"].mean()) if len(bags) else 0.0
+        return float(bags["quality"].mean()) if len(bags) else None
     features = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in bags["passages"]]
     sizes = np.array([len(x) for x in features])
     return train(np.concatenate(features), np.cumsum(sizes) - sizes, bags["quality"].to_numpy())
@@ -185,9 +185,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
 
     Returns doc_id, held_out, score (0 to 1, higher for better text) and predicted (1
     from 0.5 on). Empty texts are scored too; repeated rows are scored each; other
-    columns are ignored. An empty table gives no rows.
+    columns are ignored. An empty table gives no rows. Without labels every score is 0.
     """
-    model = fit_quality(docs, labels, held_out)
+    model = fit_quality(docs, labels, held_out) or 0.0
     scored = with_quality(docs.select(F.col("doc_id").cast("long"), "text"), model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
