@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,13 @@ ENTRIES, QUERIES = 4096, 16384
 def valid_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``embedding`` and a row number of the vectors that can be compared.
 
-    Null and zero vectors, those with null or non-finite parts, and those of another
-    length than the most frequent one take no part.
+    Null and zero vectors and those with null or non-finite parts take no part.
     """
     parts = F.col("embedding")
     finite = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     whole = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
         parts.isNotNull() & finite & F.exists(parts, lambda x: x != 0))
-    rows = stored(whole.withColumn("row", F.monotonically_increasing_id()), "vectors")
-    lengths = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (lengths["n"] if lengths else 0))
+    return stored(whole.withColumn("row", F.monotonically_increasing_id()), "vectors")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -100,12 +98,20 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, s
     Returns query_id, rank (from 1), vec_id and score, the inner product in double
     precision; ties go to the smaller vec_id. A query's own row is no candidate; with
     fewer candidates than ``k`` all are returned. Rows that repeat a vec_id are vectors
-    of their own. Other columns are ignored; an empty table gives no rows.
+    of their own. Vectors of different lengths can't be compared, so each length has an
+    index of its own. Other columns are ignored; an empty table gives no rows.
     """
     rows = valid_vectors(vectors)
-    sample = rows.select("embedding", "row").orderBy(F.xxhash64("row"), "row").limit(SAMPLE).toPandas()
-    if not len(sample):
+    lengths = sorted(r["n"] for r in rows.select(F.size("embedding").alias("n")).distinct().collect())
+    found = [_search(rows.where(F.size("embedding") == n), query_every, k, share) for n in lengths]
+    if not found:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionAll, found)
+
+
+def _search(rows: DataFrame, query_every: int, k: int, share: float) -> DataFrame:
+    """``nearest_neighbours`` among valid vectors of one length."""
+    sample = rows.select("embedding", "row").orderBy(F.xxhash64("row"), "row").limit(SAMPLE).toPandas()
     x = np.stack(sample["embedding"]).astype(float)
     half = x.shape[1] // 2
     books = [fit_centroids(part, CENTROIDS) for part in (x[:, :half], x[:, half:])]
