@@ -36,7 +36,7 @@ def test_odd_rows_get_scores(spark, odd_docs, no_docs):
 def test_rare_toxic_texts_are_learned_from_all_labels(spark):
     """Made-up texts: few are toxic, and they come last in the order in which samples are drawn."""
     rng = random.Random(2)
-    ids = [r["id"] for r in spark.range(9_000).orderBy(F.xxhash64("id")).collect()]
+    ids = [r["id"] for r in spark.range(12_000).orderBy(F.xxhash64("id")).collect()]
     toxic = set(ids[-24:])
     plain = ["river", "stone", "market", "window", "paper", "garden", "winter", "letter"]
     rows = [(i, " ".join(rng.choices(plain, k=12) + ["zgrobnak"] * (i in toxic)), int(i in toxic)) for i in ids]
