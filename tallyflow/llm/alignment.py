@@ -12,7 +12,7 @@ a worker that remembers it. Texts with other white space around a space are one
 from __future__ import annotations
 
 import os
-from itertools import accumulate
+from itertools import chain, count
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -24,55 +24,57 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyflow.llm.scratch import stored
+from tallyflow.llm.tokens import ragged
 
-#: Bytes of text that are aligned together, and bytes of pieces remembered by a worker.
-BLOCK_BYTES, REMEMBERED_BYTES = 1 << 24, 1 << 27
+#: Bytes of text that are aligned together, and distinct pieces remembered by a worker.
+BLOCK_BYTES, REMEMBERED_PIECES = 1 << 23, 1_000_000
 #: A space at an end of the text or beside other white space.
 _UNCUT = r"^ | $|\s | \s"
 #: An id pair as one number.
 _SHIFT = 20
+_TEXT = pa.large_string()
 
 _aligners: dict[tuple[str, str], "Aligner"] = {}
 
 
-def groups_of(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """First and end token of both sides for each group, from the bytes where their tokens end."""
-    at_a, at_b = {e: i for i, e in enumerate(ends_a, 1)}, {e: i for i, e in enumerate(ends_b, 1)}
-    a = b = 0
-    groups = []
-    for end in sorted(at_a.keys() & at_b.keys()):
-        groups.append((a, at_a[end], b, at_b[end]))
-        a, b = at_a[end], at_b[end]
-    return groups
+def groups_of(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of both sides up to the end of each group, from the bytes where their tokens end."""
+    at_a, at_b = dict(zip(ends_a.tolist(), count(1))), dict(zip(ends_b.tolist(), count(1)))
+    common = sorted(at_a.keys() & at_b.keys())
+    return (np.fromiter(map(at_a.__getitem__, common), np.int64, len(common)),
+            np.fromiter(map(at_b.__getitem__, common), np.int64, len(common)))
 
 
-def links_of(ends_a: list[int], ends_b: list[int], groups: list[tuple[int, int, int, int]]) -> list[tuple[int, int]]:
-    """Every pair of tokens whose bytes overlap, by their places on both sides."""
-    links = []
-    for a, last_a, b, last_b in groups:
-        links.append((a, b))
-        # Inside a group no two tokens end together, so each link ends with one token of one side.
-        while (a, b) != (last_a - 1, last_b - 1):
-            if ends_a[a] < ends_b[b]:
-                a += 1
-            else:
-                b += 1
-            links.append((a, b))
-    return links
+def links_of(ends_a: np.ndarray, ends_b: np.ndarray, groups: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of tokens whose bytes overlap, by their places on both sides.
 
-
-def byte_level_lengths(tokenizer: Tokenizer) -> list[int]:
-    """Bytes of each id: its entry writes every byte as one character."""
-    entries = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    return [len(entries.get(i, "")) for i in range(max(entries) + 1)]
+    No two tokens end together inside a group, so of ``a`` and ``b`` tokens each one ends a
+    link, but the last two, which end the same: the ends of the group put in order are its links.
+    """
+    inner = np.ones(len(ends_b), bool)
+    inner[groups[1] - 1] = False
+    ends = np.sort(np.concatenate([ends_a, ends_b[inner]]))
+    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
 def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
-    """Bytes of each id."""
+    """Bytes of each id of a piece model."""
     return [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i)
             else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.vocab_size())]
 
 
+def _joined(texts: pa.Array, sizes: np.ndarray, between: str) -> pa.Array:
+    """``texts`` joined in runs of ``sizes``."""
+    lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), texts)
+    return pc.binary_join(lists, pa.scalar(between, _TEXT))
+
+
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one row, and how many each list has."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
+
+
 class Aligner:
     """Aligns pieces of text and remembers them by number."""
 
@@ -80,40 +82,66 @@ class Aligner:
         self.byte_level = Tokenizer.from_file(byte_file)
         self.byte_level.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_file=piece_file)
-        self.lengths, self.bytes = byte_level_lengths(self.byte_level), piece_bytes(self.pieces)
+        # An entry of the byte-level vocabulary writes each byte as one character.
+        vocabulary = self.byte_level.get_vocab(with_added_tokens=True)
+        self.lengths_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths_a[list(vocabulary.values())] = list(map(len, vocabulary))
+        parts = piece_bytes(self.pieces)
+        self.lengths_b = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.starts_b, self.bytes_b = np.cumsum(self.lengths_b) - self.lengths_b, np.frombuffer(b"".join(parts), np.uint8)
+        self.numbers = pa.array(map(str, range(max(len(self.lengths_a), len(parts)))), _TEXT)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.counts: list[tuple[int, int, int, int]] = []
-        self.links: list[np.ndarray] = []
-        self.size = 0
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> None:
-        """Remember one piece; without a byte-exact encoding it has no tokens."""
-        parts = [self.bytes[i] for i in b]
-        ends_a, ends_b = list(accumulate(self.lengths[i] for i in a)), list(accumulate(map(len, parts)))
-        whole = (" " + text).encode()
-        groups = groups_of(ends_a, ends_b) if text and b"".join(parts) == whole and ends_a[-1] == len(whole) else []
-        links = links_of(ends_a, ends_b, groups)
-        self.known[text] = len(self.groups)
-        self.groups.append(";".join([",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m])) for i, j, k, m in groups]))
-        self.counts.append((len(a), len(b), len(groups), len(links)) if groups else (0, 0, 0, 0))
-        self.links.append(np.array([a[i] << _SHIFT | b[k] for i, k in links], np.int64))
-        self.size += 400 + 2 * len(text) + len(self.groups[-1]) + 8 * len(links)
-
-    def places(self, texts: list[str]) -> np.ndarray:
+        self.texts = self.groups = pa.array([], _TEXT)
+        #: Tokens of both sides, groups and links of each piece.
+        self.counts = np.zeros((0, 4), np.int64)
+        self.links = np.zeros(0, np.int64)
+
+    def _exact(self, texts: pa.Array, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which pieces their tokens of the second side spell byte by byte."""
+        lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        made = np.bincount(np.repeat(np.arange(len(sizes)), sizes), self.lengths_b[b], len(sizes))
+        exact = (made == lengths) & (lengths > 1)
+        tokens = b[np.repeat(exact, sizes)]
+        spelt = self.bytes_b[ragged(self.starts_b[tokens], self.lengths_b[tokens])]
+        wanted = np.frombuffer("".join(texts.filter(pa.array(exact)).to_pylist()).encode(), np.uint8)
+        wrong = np.repeat(np.flatnonzero(exact), lengths[exact])[spelt != wanted]
+        exact[wrong] = False
+        return exact
+
+    def _align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Counts, links and groups of new pieces; those without a byte-exact encoding have none."""
+        spaced = pc.binary_join_element_wise(pa.scalar("", _TEXT), texts, pa.scalar(" ", _TEXT))
+        a, sizes_a = _flat([e.ids for e in self.byte_level.encode_batch_fast(spaced.to_pylist(), add_special_tokens=False)])
+        b, sizes_b = _flat(self.pieces.encode(texts.to_pylist(), num_threads=1))
+        exact = self._exact(spaced, b, sizes_b)
+        a, b = a[np.repeat(exact, sizes_a)], b[np.repeat(exact, sizes_b)]
+        sizes_a, sizes_b = sizes_a * exact, sizes_b * exact
+        # All pieces stand in one row of bytes; both sides end with each piece.
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        groups = groups_of(ends_a, ends_b)
+        of_a, of_b = links_of(ends_a, ends_b, groups)
+        n_groups = np.diff(np.searchsorted(groups[0], np.cumsum(sizes_a), side="right"), prepend=0)
+        counts = np.column_stack([sizes_a, sizes_b, n_groups, sizes_a + sizes_b - n_groups])
+        sides = [_joined(self.numbers.take(pa.array(ids)), np.diff(ends, prepend=0), ",") for ids, ends in zip((a, b), groups)]
+        lines = _joined(pc.binary_join_element_wise(*sides, pa.scalar("|", _TEXT)), n_groups, ";")
+        return counts, a[of_a] << _SHIFT | b[of_b], lines
+
+    def places(self, texts: pa.Array) -> np.ndarray:
         """Numbers of distinct pieces, after aligning those not known yet."""
-        if self.size > REMEMBERED_BYTES:
+        if len(self.texts) > REMEMBERED_PIECES:
             self._forget()
-        new = [t for t in texts if t not in self.known]
-        for low in range(0, len(new), 10_000):
-            some = new[low:low + 10_000]
-            found = self.byte_level.encode_batch_fast([" " + t for t in some], add_special_tokens=False)
-            for text, a, b in zip(some, found, self.pieces.encode(some, num_threads=1)):
-                self._align(text, a.ids, b)
-        return np.fromiter(map(self.known.__getitem__, texts), np.int64, len(texts))
+        at = pc.index_in(texts, value_set=self.texts)
+        if at.null_count:
+            new = texts.filter(pc.is_null(at))
+            found = [self._align(new[i:i + 20_000]) for i in range(0, len(new), 20_000)]
+            self.counts = np.concatenate([self.counts, *(f[0] for f in found)])
+            self.links = np.concatenate([self.links, *(f[1] for f in found)])
+            self.groups = pa.concat_arrays([self.groups, *(f[2] for f in found)])
+            self.texts = pa.concat_arrays([self.texts, new])
+            at = pc.index_in(texts, value_set=self.texts)
+        return at.to_numpy(zero_copy_only=False)
 
 
 def aligner(byte_file: str, piece_file: str) -> Aligner:
@@ -127,44 +155,41 @@ class _Block:
     """The aligned pieces of the texts of one block."""
 
     def __init__(self, texts: pa.ChunkedArray, own: Aligner):
-        texts = pc.fill_null(pa.concat_arrays(texts.cast(pa.large_string()).chunks), "")
+        texts = pc.fill_null(pa.concat_arrays(texts.cast(_TEXT).chunks), "")
         uncut = pc.match_substring_regex(texts, _UNCUT)
         cut = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
-        sizes = pc.list_value_length(cut).to_numpy(zero_copy_only=False).astype(np.int64)
-        self.firsts = np.cumsum(sizes) - sizes
+        self.sizes = pc.list_value_length(cut).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.firsts = np.cumsum(self.sizes) - self.sizes
         coded = cut.flatten().dictionary_encode()
-        whole = texts.filter(uncut)
-        at = own.places(coded.dictionary.to_pylist() + whole.to_pylist())
-        used, self.piece = np.unique(at, return_inverse=True)
-        words = self.piece[:len(coded.dictionary)][coded.indices.to_numpy(zero_copy_only=False)]
-        words[self.firsts[uncut.to_numpy(zero_copy_only=False)]] = self.piece[len(coded.dictionary):]
-        counts = np.array([own.counts[i] for i in used], np.int64).reshape(-1, 4)
-        # A text counts only if all its pieces are encoded byte by byte.
-        exact = np.minimum.reduceat(counts[words, 0] > 0, self.firsts) if len(words) else np.zeros(0, bool)
-        self.exact, self.sizes, self.words = exact, sizes, words
+        whole = texts.filter(uncut).dictionary_encode()
+        at = own.places(pa.concat_arrays([coded.dictionary, whole.dictionary]))
+        used, piece = np.unique(at, return_inverse=True)
+        #: The piece of each word, by its place among the block's pieces.
+        self.words = piece[coded.indices.to_numpy(zero_copy_only=False)]
+        self.words[self.firsts[uncut.to_numpy(zero_copy_only=False)]] = piece[
+            len(coded.dictionary) + whole.indices.to_numpy(zero_copy_only=False)]
+        counts = own.counts[used]
+        # A text has tokens only if all its pieces are encoded byte by byte.
+        self.exact = np.minimum.reduceat(counts[self.words, 0] > 0, self.firsts)
         self.counts = self.sums(counts)
-        self.links = [own.links[i] for i in used]
-        self.groups = [own.groups[i] for i in used]
+        self.n_links = counts[:, 3]
+        self.links = own.links[ragged((np.cumsum(own.counts[:, 3]) - own.counts[:, 3])[used], self.n_links)]
+        self.groups = own.groups.take(pa.array(used))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        """Sums of the pieces' ``values`` over each text; 0 for texts without tokens."""
-        sums = np.add.reduceat(values[self.words], self.firsts, axis=0) if len(self.words) else values[:0]
-        return sums * self.exact.reshape(-1, *[1] * (sums.ndim - 1))
+        """Sums of the pieces' rows of ``values`` over each text; 0 for texts without tokens."""
+        return np.add.reduceat(values[self.words], self.firsts) * self.exact[:, None]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct linked id pairs, the pair of each link of each piece, and how often each pair is linked."""
-        often = np.bincount(self.words[np.repeat(self.exact, self.sizes)], minlength=len(self.links))
-        sizes = np.fromiter(map(len, self.links), np.int64, len(self.links))
-        links = np.concatenate([*self.links, np.zeros(0, np.int64)])
-        pairs, which = np.unique(links, return_inverse=True)
-        return pairs, which, np.bincount(which, np.repeat(often, sizes), len(pairs)).astype(np.int64)
+        often = np.bincount(self.words[np.repeat(self.exact, self.sizes)], minlength=len(self.n_links))
+        pairs, which = np.unique(self.links, return_inverse=True)
+        return pairs, which, np.bincount(which, np.repeat(often, self.n_links), len(pairs)).astype(np.int64)
 
-    def group_lists(self) -> list[str]:
+    def group_lists(self) -> pa.Array:
         """The groups of each text."""
-        ends = (self.firsts + self.sizes).tolist()
-        words = self.words.tolist()
-        return [";".join([self.groups[w] for w in words[i:j]]) if exact else ""
-                for i, j, exact in zip(self.firsts.tolist(), ends, self.exact.tolist())]
+        words = self.words[np.repeat(self.exact, self.sizes)]
+        return _joined(self.groups.take(pa.array(words)), self.sizes * self.exact, ";").cast(pa.string())
 
 
 def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -186,12 +211,12 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
 
-    def count(table: pa.Table) -> pa.Table:
+    def count_pairs(table: pa.Table) -> pa.Table:
         pairs, _, counts = _Block(table["text"], aligner(byte_file, piece_file)).pairs()
         used = counts > 0
         return pa.table({"block": np.full(int(used.sum()), table["block"][0].as_py()), "pair": pairs[used], "n": counts[used]})
 
-    found = stored(blocks.groupBy("block").applyInArrow(count, "block long, pair long, n long"), "token-links")
+    found = stored(blocks.groupBy("block").applyInArrow(count_pairs, "block long, pair long, n long"), "token-links")
     other = F.col("pair").bitwiseAND((1 << _SHIFT) - 1)
     total = found.groupBy("pair").agg(F.sum("n").alias("total"))
     total = total.withColumn("best", F.col("total") == F.max("total").over(Window.partitionBy(other)))
@@ -203,13 +228,13 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
         total, best = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         at = np.searchsorted(ids, pairs["pair"].to_numpy())
         total[at], best[at] = pairs["total"].to_numpy(), pairs["best"].to_numpy()
-        owner = np.repeat(np.arange(len(block.links)), [len(x) for x in block.links])
-        of_pieces = np.zeros((len(block.links), 2), np.int64)
-        np.add.at(of_pieces, owner, np.column_stack([best, total])[which])
+        piece = np.repeat(np.arange(len(block.n_links)), block.n_links)
+        of_pieces = np.zeros((len(block.n_links), 2), np.int64)
+        np.add.at(of_pieces, piece, np.column_stack([best, total])[which])
         sums = np.column_stack([block.counts, block.sums(of_pieces)])
         names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
         return pa.table({"doc_id": texts["doc_id"], **{n: sums[:, i] for i, n in enumerate(names)},
-                         "groups": pa.array(block.group_lists(), pa.string())})
+                         "groups": block.group_lists()})
 
     return blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         align, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
