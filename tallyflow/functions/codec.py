@@ -6,7 +6,7 @@ works the same on a static table and on a streaming micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, functions as F, types as T
 
@@ -38,15 +38,17 @@ def value_text(value: str | Column = "value") -> Column:
 _END = "end_of_value"
 
 
-def _quoted_numbers(text: Column, schema: T.StructType) -> Column:
-    """``text`` with numbers in text fields put in quotes, so that ``1.50`` stays as written.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _quoted_numbers(text: Column, names: Sequence[str]) -> Column:
+    """``text`` with numbers in the fields ``names`` put in quotes, so that ``1.50`` stays as written.
 
     Inside a JSON string the quotes of a field name are escaped, so only real fields match.
     """
-    names = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
-    if not names:
-        return text
-    return F.regexp_replace(text, rf'"({names})"(\s*:\s*)(-?[0-9][0-9.eE+-]*)', '"$1"$2"$3"')
+    return F.regexp_replace(text, rf'"({"|".join(names)})"(\s*:\s*)(-?[0-9][0-9.eE+-]*)', '"$1"$2"$3"')
 
 
 def _parsed_alone(text: Column, schema: T.StructType, options: dict[str, str]) -> Column:
@@ -60,8 +62,7 @@ def _parsed_alone(text: Column, schema: T.StructType, options: dict[str, str]) -
     wrapped = F.concat(F.lit('{"w":['), text, F.lit(f',{{"{_END}":1}}]}}'))
     found = F.from_json(wrapped, T.StructType([T.StructField("w", T.ArrayType(element))]),
                         {**options, "allowSingleQuotes": "false"})["w"]
-    alone = (F.size(found) == 2) & F.get(found, 0).isNotNull() & (F.get(found, 1)[_END] == 1)
-    return F.when(alone, F.get(found, 0))
+    return _once(found, lambda w: F.when((F.size(w) == 2) & (F.get(w, 1)[_END] == 1), F.get(w, 0)))
 
 
 def single_object(text: Column) -> Column:
@@ -79,8 +80,18 @@ def json_decode(text: Column, schema: T.StructType = CONTACT_SCHEMA,
     """
     opts = dict(JSON_TIME_OPTIONS)
     opts.update(options or {})
-    parsed = F.from_json(_quoted_numbers(text, schema), schema, opts)
-    return F.when(single_object(text), parsed)
+    names = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+    def exact(record: Column) -> Column:
+        # The reader rewrites numbers; only records with one in a text field are read again, with quotes.
+        fields = [record.getField(n) for n in names]
+        again = _parsed_alone(_quoted_numbers(text, names), schema, opts)
+        return F.when(F.concat_ws("\n", *fields).rlike(r"(?m)^-?[0-9]"), again).otherwise(record)
+
+    parsed = _parsed_alone(text, schema, opts)
+    # The mark behind the value is no field of the record.
+    record = _once(parsed, exact) if names else parsed
+    return _once(record, lambda r: F.when(r.isNotNull(), F.struct(*(r.getField(f.name).alias(f.name) for f in schema.fields))))
 
 
 def decode_binary_value(value: str | Column = "value", schema: T.StructType = CONTACT_SCHEMA) -> Column:

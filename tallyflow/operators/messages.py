@@ -59,19 +59,19 @@ def repeated_values(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_republished(messages: DataFrame) -> DataFrame:
-    """Keep the earliest message (by time, then partition and offset) of each value.
+    """Keep the earliest message (by time, then partition and offset) of each value on its topic.
 
     Republished copies repeat an earlier value at a later offset and time. Null
     and empty values (tombstones) are not records and are kept as they are. The
     earliest copy is found with a ``min`` over a struct, an aggregate that is
     combined map-side, so a heavily repeated value never gathers on one task.
     """
-    fields = ["timestamp", "partition", "offset", "topic", "key"]
+    fields = ["timestamp", "partition", "offset", "key"]
     has_value = F.col("value").isNotNull() & (F.length("value") > 0)
     firsts = (messages.where(has_value)
-              .groupBy("value")
+              .groupBy("topic", "value")
               .agg(F.min(F.struct(*fields)).alias("_first")))
-    kept = firsts.select(*[F.col(f"_first.{f}").alias(f) for f in fields], "value")
+    kept = firsts.select(*[F.col(f"_first.{f}").alias(f) for f in fields], "topic", "value")
     blanks = messages.where(~has_value | F.col("value").isNull())
     cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
     return kept.select(*cols).unionByName(blanks.select(*cols))

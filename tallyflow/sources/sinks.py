@@ -9,6 +9,8 @@ Both stores offer the same calls:
 * ``append(df, table)``: plain append, creating the table when absent.
 * ``overwrite(df, table)``: replace the whole table.
 * ``read(table, schema)``: the whole table with its declared types.
+* ``commit()``: end a group of writes. Here each write shows at once; a
+  ``VersionedStore`` (see ``sources.versions``) shows them together.
 
 The Parquet store partitions every table by ``batch_id`` and replaces one
 batch with dynamic partition overwrite. The JDBC store deletes a batch's rows
@@ -51,6 +53,9 @@ class ParquetStore:
         (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("batch_id").parquet(self.path(table)))
 
+    def commit(self) -> None:
+        """Each write shows as soon as it ends, so there is nothing left to do."""
+
     def append(self, df: DataFrame, table: str) -> None:
         out = _with_batch(df, None)
         out.write.mode("append").partitionBy("batch_id").parquet(self.path(table))
@@ -99,6 +104,9 @@ class JdbcStore:
             jdbc_execute(self.spark, self.url, f'DELETE FROM {table} WHERE "batch_id" IN ({ids})', self.properties)
         self.append(out, table)
 
+    def commit(self) -> None:
+        """Each write shows as soon as it ends, so there is nothing left to do."""
+
     def append(self, df: DataFrame, table: str) -> None:
         jdbc_write(df, self.url, table, "append", self.properties, self.batch_size, self.num_partitions)
 

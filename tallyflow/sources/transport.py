@@ -114,6 +114,10 @@ class FolderTopic:
         df = self.spark.read.option("recursiveFileLookup", "true").parquet(self.path)
         return df.select(*cols)
 
+    def held(self, spark: SparkSession, column: str) -> DataFrame:
+        """Every committed message with a column of its writer."""
+        return self.read([column])
+
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Stream every committed message, oldest files first."""
         reader = (self.spark.readStream.schema(MESSAGE_SCHEMA)
@@ -175,3 +179,7 @@ class KafkaTopic:
         opts = self.reader_options(**kwargs)
         opts.pop("maxOffsetsPerTrigger", None)
         return spark.read.format("kafka").options(**opts).load()
+
+    def held(self, spark: SparkSession, column: str) -> DataFrame:
+        """Every message; Kafka keeps no further columns of its writer, so ``column`` is null."""
+        return self.read(spark).withColumn(column, F.lit(None).cast("bigint"))

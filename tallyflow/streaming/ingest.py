@@ -12,6 +12,9 @@ table, and aggregated into the five partial logs in one grouping-sets pass
   failure (Spark re-runs the last uncommitted batch on restart, even when it
   stopped between two of its writes) leaves exactly one copy.
 
+With a ``VersionedStore`` all tables of a batch show together when its last write has
+ended, so readers never see a part of a batch.
+
 Offsets and batch ids live in the checkpoint, so a restart resumes where the
 last committed batch ended. A small progress table records the input size of
 every batch.
@@ -32,10 +35,13 @@ from ..operators.metrics import LOG_FORMS, log_rows, partial_logs
 from ..schemas import CONTACT_SCHEMA, LOG_SCHEMAS, RAW_TABLE
 from ..sources.sinks import JdbcStore, ParquetStore
 from ..sources.transport import _fs_exists
+from ..sources.versions import VersionedStore
 
 log = logging.getLogger(__name__)
 
 PROGRESS_TABLE = "ingest_progress"
+#: What ``after_write`` is told in place of a table when all writes of a batch show.
+BATCH_ENDED = "batch ended"
 RAW_SCHEMA = CONTACT_SCHEMA
 _BATCH_ID = T.StructType([T.StructField("batch_id", T.LongType(), True)])
 
@@ -44,7 +50,7 @@ _BATCH_ID = T.StructType([T.StructField("batch_id", T.LongType(), True)])
 class IngestJob:
     """Fan each micro-batch out to the raw table and the five partial logs."""
 
-    store: ParquetStore | JdbcStore
+    store: ParquetStore | JdbcStore | VersionedStore
     checkpoint: str
     reset_on_first_batch: bool = True
     after_write: Callable[[int, str], None] | None = None
@@ -82,6 +88,8 @@ class IngestJob:
                         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("num_input_rows"))
                         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "num_input_rows"))
             self.store.replace_batch(progress, PROGRESS_TABLE, batch_id, reset=reset)
+            self.store.commit()
+            self._written(batch_id, BATCH_ENDED)
             log.info("micro-batch %d written to %s and %d partial logs", batch_id, RAW_TABLE, len(LOG_FORMS))
         finally:
             if partials is not None:

@@ -8,9 +8,10 @@ consecutive ids and encoded as one JSON object each, with a null key.
 are staged once, sorted by row id, then each wave of ``chunks_per_write``
 chunks is sent as one write by many tasks, each holding chunks in order, and every
 chunk sent is recorded in a progress table. A restarted publisher resumes after the
-last wave recorded, and a wave that was interrupted is sent again under the same
-write id; a folder topic then holds no chunk twice. ``chunks_per_write=1`` sends
-chunk by chunk.
+last chunk recorded, whatever size its waves have. The bounds of a wave are recorded
+before it is sent, so one that was interrupted is sent again with the same chunks and
+the same write id; a folder topic then holds no chunk twice. ``chunks_per_write=1``
+sends chunk by chunk.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.codec import json_encode
 from ..operators.numbering import CHUNK_SIZE, chunk_id, dense_row_id
@@ -42,11 +43,9 @@ def chunked_messages(records: DataFrame, group: str, seq: str,
         json_encode(list(fields)).alias("value"))
 
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("wave", T.LongType(), False),
-    T.StructField("chunk_id", T.LongType(), False),
-    T.StructField("n_messages", T.LongType(), False),
-])
+#: Chunks sent, and the first and last chunk of each wave begun.
+PROGRESS_SCHEMA = "chunk_id bigint, n_messages bigint"
+BEGUN_SCHEMA = "first bigint, last bigint"
 
 
 @dataclass
@@ -66,6 +65,10 @@ class ChunkPublisher:
     def progress_path(self) -> str:
         return f"{self.work}/progress"
 
+    @property
+    def begun_path(self) -> str:
+        return f"{self.work}/begun"
+
     def stage(self, messages: DataFrame, num_files: int | None = None) -> None:
         """Write the numbered messages once, range-partitioned and sorted by row_id.
 
@@ -82,58 +85,53 @@ class ChunkPublisher:
     def _staged(self) -> DataFrame:
         return self.spark.read.parquet(self.staged_path)
 
-    def sent_waves(self) -> set[int]:
-        if not _fs_exists(self.spark, self.progress_path):
-            return set()
-        done = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
-        return {int(r["wave"]) for r in done.select("wave").distinct().collect()}
-
-    def plan(self, size: int = CHUNK_SIZE) -> list[tuple[int, int, int, int]]:
-        """(wave, first chunk, last chunk, messages) per wave, in chunk order, from the row count."""
-        n = self._staged().count()
-        chunks = -(-n // size)
-        per = int(self.chunks_per_write)
-        out = []
-        for wave in range(-(-chunks // per)):
-            first, last = wave * per, min((wave + 1) * per, chunks) - 1
-            rows = min(n, (last + 1) * size) - first * size
-            out.append((wave, first, last, rows))
-        return out
+    def _stored(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path) if _fs_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def next_wave(self, size: int = CHUNK_SIZE) -> tuple[int, int, int] | None:
+        """First chunk, last chunk and messages of the wave to send now, or None when all are sent.
+
+        An interrupted wave keeps the bounds it was begun with.
+        """
+        n, sent = self._staged().count(), self.sent_chunks().agg(F.max("chunk_id")).first()[0]
+        first, chunks = 0 if sent is None else sent + 1, -(-n // size)
+        if first >= chunks:
+            return None
+        begun = self._stored(self.begun_path, BEGUN_SCHEMA).where(F.col("first") == first).agg(F.max("last")).first()[0]
+        last = min(first + int(self.chunks_per_write), chunks) - 1 if begun is None else begun
+        if begun is None:
+            self.spark.createDataFrame([(first, last)], BEGUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.begun_path)
+        return first, last, min(n, (last + 1) * size) - first * size
+
+    def send(self, first: int, last: int) -> None:
+        """Write the messages of these chunks to the topic, in order."""
+        batch = self._staged().where(F.col("chunk_id").between(first, last)).select(
+            F.col("key").cast("binary"), F.col("value").cast("binary"), "chunk_id", "row_id",
+            F.col("row_id").alias("offset"))
+        self.topic.append(batch, write_id=f"{first:012d}-{last:012d}", num_files=-(-(last - first + 1) // CHUNKS_PER_TASK),
+                          order_by=["row_id"])
 
     def publish(self, messages: DataFrame | None = None, stop_after_waves: int | None = None,
                 size: int = CHUNK_SIZE) -> int:
-        """Send every wave not yet recorded, in order; returns the number sent in this call."""
+        """Send every chunk not yet recorded, in order; returns the number of waves sent in this call."""
         if messages is not None:
             self.stage(messages)
-        done = self.sent_waves()
-        plan = self.plan(size)
-        log.info("%d messages in %d chunks to publish", sum(p[3] for p in plan),
-                 (plan[-1][2] + 1) if plan else 0)
-        staged = self._staged()
         sent = 0
-        for wave, first, last, n in plan:
-            if wave in done:
-                continue
-            if stop_after_waves is not None and sent >= stop_after_waves:
-                break
-            batch = staged.where(F.col("chunk_id").between(first, last)).select(
-                F.col("key").cast("binary"), F.col("value").cast("binary"), "chunk_id", "row_id",
-                F.col("row_id").alias("offset"))
-            self.topic.append(batch, write_id=f"{wave:012d}", num_files=-(-(last - first + 1) // CHUNKS_PER_TASK),
-                              order_by=["row_id"])
+        while sent != stop_after_waves and (wave := self.next_wave(size)):
+            first, last, n = wave
+            self.send(first, last)
             left = F.lit(n) - (F.col("id") - first) * size
-            record = self.spark.range(first, last + 1, numPartitions=1).select(
-                F.lit(wave).cast("long").alias("wave"), F.col("id").alias("chunk_id"),
-                F.least(left, F.lit(size)).cast("long").alias("n_messages"))
-            record.write.mode("append").parquet(self.progress_path)
+            self.spark.range(first, last + 1, numPartitions=1).select(
+                F.col("id").alias("chunk_id"), F.least(left, F.lit(size)).cast("long").alias("n_messages"),
+            ).write.mode("append").parquet(self.progress_path)
             log.info("sent chunks %d..%d (%d messages)", first, last, n)
             sent += 1
         return sent
 
     def sent_chunks(self) -> DataFrame:
-        """Every chunk sent so far: its wave, its number and its messages."""
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
+        """Every chunk sent so far: its number and its messages."""
+        return self._stored(self.progress_path, PROGRESS_SCHEMA)
 
     def published(self) -> DataFrame:
-        """Messages on the topic: chunk_id and value as text."""
-        return self.topic.read(["chunk_id"]).select("chunk_id", F.col("value").cast("string").alias("value"))
+        """Messages on the topic: chunk_id (null where the topic doesn't keep it) and value as text."""
+        return self.topic.held(self.spark, "chunk_id").select("chunk_id", F.col("value").cast("string").alias("value"))

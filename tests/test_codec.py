@@ -111,6 +111,7 @@ def test_repeated_values_and_dedupe(spark, odd_dir):
     pdf = pdf[pdf["value"].notna() & (pdf["value"].map(lambda v: v is not None and len(v) > 0))]
     counts = pdf.groupby(pdf["value"].map(bytes)).size()
     assert rep.count() == int((counts > 1).sum())
-    deduped = dedupe_republished(msgs)
-    kept = deduped.where(F.length("value") > 0)
-    assert kept.count() == kept.select("value").distinct().count() == len(counts)
+    # The same value on another topic is another record.
+    both = msgs.unionByName(msgs.withColumn("topic", F.lit("another")))
+    kept = dedupe_republished(both).where(F.length("value") > 0)
+    assert kept.count() == kept.select("topic", "value").distinct().count() == 2 * len(counts)

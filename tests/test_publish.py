@@ -26,6 +26,26 @@ def test_publish_resume_sends_each_chunk_once(spark, small_dir):
     assert per_chunk == {c: min(1000, n - c * 1000) for c in range(-(-n // 1000))}
 
 
+def test_restart_with_other_wave_sizes_sends_every_message_once(spark):
+    rows = spark.range(5000).select(F.col("id").alias("row_id"), F.expr("id div 100").alias("chunk_id"),
+                                    F.lit(None).cast("string").alias("key"), F.col("id").cast("string").alias("value"))
+    for first, then in ((1, 1000), (20, 3), (7, 11)):
+        root = work_dir(spark, "test-publish")
+        topic = FolderTopic(spark, f"{root}/topic")
+        stopped = ChunkPublisher(spark, topic, root, chunks_per_write=first)
+        stopped.publish(rows, stop_after_waves=1, size=100)
+        stopped.send(*stopped.next_wave(size=100)[:2])  # stopped again, before the wave was recorded
+        restarted = ChunkPublisher(spark, topic, root, chunks_per_write=then)
+        restarted.publish(size=100)
+        assert sorted(int(r["value"]) for r in restarted.published().collect()) == list(range(5000))
+
+
+def test_published_messages_of_a_kafka_topic(spark, monkeypatch):
+    rows = spark.createDataFrame([(bytearray(b"{}"),)], "value binary")
+    monkeypatch.setattr(KafkaTopic, "read", lambda self, session: rows)
+    assert [tuple(r) for r in ChunkPublisher(spark, KafkaTopic("broker:9092", "contacts"), "unused").published().collect()] == [(None, "{}")]
+
+
 def test_waves_are_recorded_chunk_by_chunk(spark, small_dir):
     rec = read_table(spark, small_dir, "bank_records")
     root = work_dir(spark, "test-publish")
