@@ -62,8 +62,8 @@ LOG_FORMS = {
 }
 
 
-def partial_logs(batch: DataFrame, outcome: str = OUTCOME, value: str = YES) -> DataFrame:
-    """All five partial logs of one batch in one aggregate.
+def partial_logs(batch: DataFrame, outcome: str = OUTCOME, value: str = YES, by: Sequence[str] = ()) -> DataFrame:
+    """All five partial logs of one batch, or of each group of the columns ``by``, in one aggregate.
 
     Returns a long table with ``log`` (the log name), the union of the key
     columns, ``n`` (rows) and ``n_yes`` (rows with the outcome). ``grouping()``
@@ -71,10 +71,10 @@ def partial_logs(batch: DataFrame, outcome: str = OUTCOME, value: str = YES) ->
     column that is not part of that grouping set.
     """
     keys = ["job", "marital", "education", "contact", "housing", "deposit"]
-    sets = [list(k) for k, _ in LOG_FORMS.values()]
-    flagged = batch.select(*[F.col(k) for k in keys],
+    sets = [[*by, *k] for k, _ in LOG_FORMS.values()]
+    flagged = batch.select(*by, *[F.col(k) for k in keys],
                            outcome_flag(outcome, value).alias("_yes"))
-    agg = flagged.groupingSets(sets, *keys).agg(
+    agg = flagged.groupingSets(sets, *by, *keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("_yes").cast("bigint").alias("n_yes"),
         *[F.grouping(k).alias(f"_g_{k}") for k in ("job", "marital", "education", "contact", "housing")],
@@ -84,7 +84,7 @@ def partial_logs(batch: DataFrame, outcome: str = OUTCOME, value: str = YES) ->
            .when(F.col("_g_education") == 0, F.lit("deposit_by_education"))
            .when(F.col("_g_contact") == 0, F.lit("yes_rate_by_contact"))
            .otherwise(F.lit("deposit_by_housing")))
-    return agg.select(log.alias("log"), *keys, "n", "n_yes")
+    return agg.select(*by, log.alias("log"), *keys, "n", "n_yes")
 
 
 def log_rows(partials: DataFrame, log: str, batch_id: Column | None = None) -> DataFrame:

@@ -18,16 +18,17 @@ from ..functions.codec import JSON_TIME_OPTIONS, json_decode, json_encode, ratio
 from ..operators import audit, metrics, numbering, profile, reports, spelling
 from ..operators.messages import (corrupt_messages, decode_messages, dedupe_republished,
                                   dedupe_republished_stream, repeated_values)
-from ..schemas import CONTACT_FIELDS, CONTACT_SCHEMA, EVENTS_SCHEMA, LOG_SCHEMAS
+from ..schemas import CONTACT_FIELDS, CONTACT_SCHEMA, EVENTS_SCHEMA, LOG_SCHEMAS, RAW_TABLE
 from ..session import work_dir
 from ..sources import landing
 from ..sources.sinks import ParquetStore
 from ..sources.tables import read_table, table_path
 from ..sources.transport import FolderTopic, table_stream
-from ..streaming import running, trend
+from ..sources.versions import VersionedStore
+from ..streaming import running, trend, upkeep
 from ..streaming.ingest import IngestJob
 from ..streaming.publish import CHUNKS_PER_WRITE, ChunkPublisher, chunked_messages
-from .dashboard import dashboard_tiles
+from .dashboard import version_tiles
 
 RECORD_ORDER = ("source_file", "line_no")
 TOPIC_ORDER = ("partition", "offset")
@@ -229,6 +230,21 @@ def audit_logs_against_raw_table(spark: SparkSession, tables_dir: str) -> DataFr
     return audit.audit_logs(_records(spark, tables_dir), {n: _log(spark, tables_dir, n) for n in LOG_SCHEMAS})
 
 
+def compact_old_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the raw table and the partial logs, merge all batches but the newest, and return what the logs then hold."""
+    store = VersionedStore(spark, work_dir(spark, "compact"))
+    store.overwrite(_records(spark, tables_dir).select(*CONTACT_FIELDS), RAW_TABLE)
+    for name in LOG_SCHEMAS:
+        store.overwrite(_log(spark, tables_dir, name), name)
+    store.commit()
+    after = upkeep.merge_old_batches(store)
+    rows = numbering.row_count(after.read(RAW_TABLE, CONTACT_SCHEMA))
+    nothing = {n: F.lit(None).cast("string").alias(n) for n in ("label", "series")}
+    count = rows.select(F.lit("bank_records").alias("log"), F.lit(None).cast("bigint").alias("batch_id"), *nothing.values(),
+                        F.col("n").alias("amount"), F.lit(None).cast("bigint").alias("yes_count"))
+    return upkeep.stored_lines(after).unionByName(count)
+
+
 def unify_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with the text fields in their usual spellings."""
     return spelling.unify_spellings(_records(spark, tables_dir))
@@ -300,28 +316,29 @@ def stream_running_contact_rate(spark: SparkSession, tables_dir: str) -> DataFra
     work = work_dir(spark, "running-rate")
     agg = running.running_rate(topic_source(spark, tables_dir), "contact")
     running.run_complete(agg, f"{work}/result", f"{work}/checkpoint")
-    return running.with_rate(spark.read.parquet(f"{work}/result"))
+    return running.with_rate(running.read_result(agg, f"{work}/result"))
 
 
 def stream_running_housing_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "running-pivot")
     agg = running.running_pivot(topic_source(spark, tables_dir))
     running.run_complete(agg, f"{work}/result", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return running.read_result(agg, f"{work}/result")
 
 
 def backlog_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "backlog")
     agg = running.backlog_accounting(topic_source(spark, tables_dir))
     running.run_complete(agg, f"{work}/result", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return running.read_result(agg, f"{work}/result")
 
 
 def daily_yes_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscription rate per day of the topic's messages, and over the last seven days."""
     work = work_dir(spark, "trend")
-    running.run_complete(trend.running_days(topic_source(spark, tables_dir)), f"{work}/days", f"{work}/checkpoint")
-    return trend.with_last_days(spark.read.parquet(f"{work}/days"))
+    days = trend.running_days(topic_source(spark, tables_dir))
+    running.run_complete(days, f"{work}/days", f"{work}/checkpoint")
+    return trend.with_last_days(running.read_result(days, f"{work}/days"))
 
 
 def stream_dedupe_within_watermark(spark: SparkSession, tables_dir: str, delay: str | None = None) -> DataFrame:
@@ -347,9 +364,9 @@ def uploads_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{work}/topic", "bank-contacts")
     if not ChunkPublisher(spark, topic, work).publish(messages):
         topic.append(messages.select("key", "value"), "none")  # a topic without messages can be read too
-    job = ingest_job(spark, work)
+    job = IngestJob(VersionedStore(spark, f"{work}/tables"), f"{work}/checkpoint")
     job.run(topic.stream())
-    return dashboard_tiles(job.raw_table(), {n: job.log_table(n) for n in LOG_SCHEMAS})
+    return version_tiles(job.store.version())
 
 
 def message_source_text(spark: SparkSession, tables_dir: str) -> DataFrame:

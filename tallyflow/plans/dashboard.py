@@ -17,8 +17,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators import reports
-from ..schemas import LOG_SCHEMAS, YES
+from ..schemas import CONTACT_SCHEMA, LOG_SCHEMAS, RAW_TABLE, YES
 from ..sources.tables import read_table
+from ..sources.versions import Version
 
 
 def consistent_cut(logs: dict[str, DataFrame], last_written: str = "deposit_by_housing") -> dict[str, DataFrame]:
@@ -59,6 +60,11 @@ def dashboard_tiles(raw: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tiles)
 
 
+def version_tiles(version: Version) -> DataFrame:
+    """All tiles from one version of the ingest tables, so that they agree whatever is being written."""
+    return dashboard_tiles(version.read(RAW_TABLE, CONTACT_SCHEMA), {n: version.read(n, s) for n, s in LOG_SCHEMAS.items()})
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All tiles from the stored tables."""
     return dashboard_tiles(read_table(spark, tables_dir, "bank_records"),

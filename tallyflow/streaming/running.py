@@ -2,31 +2,36 @@
 
 Running aggregates keep their totals in Spark's state store (one row per key),
 checkpointed so a restart continues from the last committed batch. Each batch
-emits the complete, small result table, which replaces the previous one in the
-result folder, so readers always see one consistent snapshot.
+emits the complete, small result table, which takes the place of the previous one
+by one rename, so readers always see one whole result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.codec import outcome_flag, ratio, value_text
 from ..operators.messages import decode_messages
 from ..schemas import NO, OUTCOME, YES
+from ..sources.versions import VersionedStore
 
 
-def _snapshot_writer(result_path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(result_path)
-    return write
+RESULT = "result"
 
 
 def run_complete(aggregated: DataFrame, result_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, replacing ``result_path`` each batch."""
-    writer = (aggregated.writeStream.outputMode("complete")
-              .foreachBatch(_snapshot_writer(result_path))
+    """Run a streaming aggregate in complete mode; each batch puts a new result in place of the last one.
+
+    Read it with ``read_result``, also while the stream runs.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        store = VersionedStore(df.sparkSession, result_path)
+        store.overwrite(df, RESULT)
+        store.commit()
+
+    writer = (aggregated.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -36,6 +41,11 @@ def run_complete(aggregated: DataFrame, result_path: str, checkpoint: str,
     return query
 
 
+def read_result(aggregated: DataFrame, result_path: str) -> DataFrame:
+    """The newest whole result of a stream that ``run_complete`` runs; no rows before its first batch."""
+    return VersionedStore(aggregated.sparkSession, result_path).read(RESULT, aggregated.schema)
+
+
 def running_rate(messages: DataFrame, key: str = "contact", outcome: str = OUTCOME, value: str = YES) -> DataFrame:
     """Streaming total, outcome count per key over decoded messages (ratio added on read)."""
     decoded = decode_messages(messages, keep=())
@@ -77,6 +87,3 @@ def message_text(messages: DataFrame) -> DataFrame:
     """Position and value text of each message; key and other metadata dropped."""
     return messages.select("partition", "offset", value_text("value").alias("value_text"))
 
-
-def read_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
