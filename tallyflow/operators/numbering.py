@@ -50,13 +50,16 @@ def bucket_offsets(df: DataFrame, group: str, seq: str, bucket_size: int = DEFAU
 
 
 def dense_row_id(df: DataFrame, group: str, seq: str, id_col: str = "row_id",
-                 bucket_size: int = DEFAULT_BUCKET, id_range: tuple[int, int] | None = None) -> DataFrame:
+                 bucket_size: int = DEFAULT_BUCKET, id_range: tuple[int, int] | None = None,
+                 offsets: DataFrame | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows 0..N-1 by (group, seq); rows equal in both may take either order.
 
     With ``id_range=(lo, hi)`` only rows whose id falls in ``[lo, hi)`` are
-    returned, and only the buckets that overlap the range are numbered.
+    returned, and only the buckets that overlap the range are numbered. With stored
+    ``offsets`` of these rows (see ``bucket_offsets``) they aren't counted again.
     """
-    offsets = bucket_offsets(df, group, seq, bucket_size)
+    if offsets is None:
+        offsets = bucket_offsets(df, group, seq, bucket_size)
     if id_range is not None:
         lo, hi = id_range
         offsets = offsets.where((F.col("_start") < F.lit(hi)) & (F.col("_start") + F.col("_n") > F.lit(lo)))

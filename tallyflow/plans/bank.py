@@ -15,19 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.codec import JSON_TIME_OPTIONS, json_decode, json_encode, ratio
-from ..operators import audit, metrics, numbering, profile, reports, spelling
+from ..operators import audit, drift, metrics, numbering, profile, reports, spelling
 from ..operators.messages import (corrupt_messages, decode_messages, dedupe_republished,
                                   dedupe_republished_stream, repeated_values)
-from ..schemas import CONTACT_FIELDS, CONTACT_SCHEMA, EVENTS_SCHEMA, LOG_SCHEMAS, RAW_TABLE
+from ..schemas import CONTACT_FIELDS, CONTACT_SCHEMA, EVENTS_SCHEMA, EXTENDED_SCHEMA, LOG_SCHEMAS, RAW_TABLE
 from ..session import work_dir
 from ..sources import landing
 from ..sources.sinks import ParquetStore
 from ..sources.tables import read_table, table_path
 from ..sources.transport import FolderTopic, table_stream
 from ..sources.versions import VersionedStore
-from ..streaming import running, trend, upkeep
+from ..streaming import running, summaries, trend, upkeep
 from ..streaming.ingest import IngestJob
-from ..streaming.publish import CHUNKS_PER_WRITE, ChunkPublisher, chunked_messages
+from ..streaming.publish import CHUNKS_PER_WRITE, ChunkPublisher, UploadNumbers, chunked_messages
 from .dashboard import version_tiles
 
 RECORD_ORDER = ("source_file", "line_no")
@@ -136,6 +136,15 @@ def per_batch_partials(spark: SparkSession, tables_dir: str, size: int = numberi
             .withColumn("yes_rate", ratio("yes_count", "total")))
 
 
+def number_new_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number the landed records, then the good lines of a new upload after them."""
+    numbers = UploadNumbers(spark, work_dir(spark, "numbers"))
+    earlier = numbers.number(_records(spark, tables_dir).select(*RECORD_ORDER), "landed", *RECORD_ORDER)
+    lines = landing.landing_records(_lines(spark, tables_dir)).select(F.col("file_name").alias("source_file"), "line_no")
+    new = numbers.number(lines, "new", *RECORD_ORDER)
+    return earlier.unionByName(new).select("row_id", *RECORD_ORDER)
+
+
 # ---- messages ------------------------------------------------------------------------
 
 def decode_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +185,12 @@ def approx_duration_quantiles_by_outcome(spark: SparkSession, tables_dir: str) -
     return profile.approx_quantiles_by(_records(spark, tables_dir), "deposit", "duration")
 
 
+def contact_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the contacts on the topic differ from the landed ones, per field."""
+    return drift.drift(_records(spark, tables_dir), decode_messages(_messages(spark, tables_dir), keep=())).toDF(
+        "field", "drift", "null_share_records", "null_share_messages")
+
+
 # ---- merged reports over the partial logs ---------------------------------------------
 
 def housing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,6 +300,20 @@ def publish_landing_files(spark: SparkSession, tables_dir: str,
     return _published(spark, messages, work, chunks_per_write)
 
 
+def ingest_changed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take uploads with headers of their own through the topic into the raw table; return it with the added columns."""
+    work = work_dir(spark, "changed-uploads")
+    landing.store_landing(read_table(spark, tables_dir, "changed_uploads"), f"{work}/landing", EXTENDED_SCHEMA, any_header=True)
+    records = landing.stored_records(spark, f"{work}/landing", EXTENDED_SCHEMA)
+    messages = chunked_messages(records, "file_name", "line_no", EXTENDED_SCHEMA.names)
+    topic = FolderTopic(spark, f"{work}/topic", "bank-contacts")
+    if not ChunkPublisher(spark, topic, work).publish(messages):
+        topic.append(messages.select("key", "value"), "none")  # a topic without messages can be read too
+    job = IngestJob(VersionedStore(spark, f"{work}/tables"), f"{work}/checkpoint", schema=EXTENDED_SCHEMA)
+    job.run(topic.stream())
+    return job.raw_table()
+
+
 # ---- streaming jobs --------------------------------------------------------------------
 
 def topic_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
@@ -341,6 +370,14 @@ def daily_yes_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend.with_last_days(running.read_result(days, f"{work}/days"))
 
 
+def rolling_profile_from_daily_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different messages and median call duration over 30 days up to each day, from summaries kept by the stream."""
+    work = work_dir(spark, "summaries")
+    store = VersionedStore(spark, f"{work}/days")
+    summaries.run_summaries(topic_source(spark, tables_dir), store, f"{work}/checkpoint")
+    return summaries.rolling_profile(store.version())
+
+
 def stream_dedupe_within_watermark(spark: SparkSession, tables_dir: str, delay: str | None = None) -> DataFrame:
     """Run the topic through the stream that drops republished copies; return the messages that remain.
 

@@ -170,3 +170,20 @@ RAW_TABLE_SINK_SQL = """
 SELECT age, job, marital, education, "default", balance, housing, loan, contact, day, month, duration,
        campaign, pdays, previous, poutcome, deposit FROM bank_records
 """
+
+COMPACT_OLD_BATCHES_SQL = """
+WITH lines AS (
+  SELECT 'deposit_by_job' AS log, batch_id, job AS label, NULL AS series, nb_depots AS amount, NULL AS yes_count
+  FROM deposit_by_job
+  UNION ALL SELECT 'deposit_by_marital', batch_id, marital, NULL, nb_depots, NULL FROM deposit_by_marital
+  UNION ALL SELECT 'deposit_by_education', batch_id, education, NULL, nb_depots, NULL FROM deposit_by_education
+  UNION ALL SELECT 'yes_rate_by_contact', batch_id, contact, NULL, total, yes_count FROM yes_rate_by_contact
+  UNION ALL SELECT 'deposit_by_housing', batch_id, housing, deposit, nb, NULL FROM deposit_by_housing
+), newest AS (SELECT max(batch_id) AS id FROM lines)
+SELECT log, batch_id, label, series, amount, yes_count FROM lines, newest WHERE batch_id = id
+UNION ALL
+SELECT log, NULL, label, series, CAST(sum(amount) AS BIGINT), CAST(sum(yes_count) AS BIGINT)
+FROM lines, newest WHERE batch_id IS DISTINCT FROM id GROUP BY log, label, series
+UNION ALL
+SELECT 'bank_records', NULL, NULL, NULL, count(*), NULL FROM bank_records
+"""

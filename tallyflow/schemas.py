@@ -24,6 +24,10 @@ def _field(name: str) -> T.StructField:
 
 CONTACT_SCHEMA = T.StructType([_field(f) for f in CONTACT_FIELDS])
 
+# Columns that some uploads add. New ones go to the end, so older messages and files keep their meaning.
+EXTENDED_SCHEMA = T.StructType([*CONTACT_SCHEMA.fields, T.StructField("channel", T.StringType(), True),
+                                T.StructField("score", T.DoubleType(), True)])
+
 BANK_RECORDS_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType(), True),
      T.StructField("line_no", T.LongType(), True)] + list(CONTACT_SCHEMA.fields)
@@ -84,6 +88,7 @@ TABLE_SCHEMAS = {
     "bank_records": BANK_RECORDS_SCHEMA,
     "topic_messages": MESSAGE_SCHEMA,
     "landing_lines": LANDING_LINES_SCHEMA,
+    "changed_uploads": LANDING_LINES_SCHEMA,
     "events": EVENTS_SCHEMA,
     **LOG_SCHEMAS,
 }

@@ -7,7 +7,7 @@ to fields by the header of their file, and judged:
 
 * ``field_count``: the line does not have exactly as many fields as declared;
 * ``number_format``: an integer field is non-empty and not an optionally
-  signed decimal integer within 32-bit range.
+  signed decimal integer within 32-bit range, or a decimal field no decimal number.
 
 Good lines become typed records; bad lines are kept aside with their reason.
 Blank lines and headers are neither.
@@ -21,6 +21,7 @@ from ..functions.csvtext import is_blank, split_fields, strict_int, strip_line_e
 from ..schemas import CONTACT_SCHEMA
 
 BOM = "\ufeff"
+_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -31,9 +32,9 @@ def header_names(lines: DataFrame) -> DataFrame:
 
 
 def header_index(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -> DataFrame:
-    """One row per file: for each declared field, its 1-based position in the file's header (0 if absent)."""
+    """One row per file: the fields in its header, and the 1-based position of each declared one (0 if absent)."""
     names = header_names(lines)
-    return names.select("_hfile", F.array(*[
+    return names.select("_hfile", F.size("_names").alias("_width"), F.array(*[
         F.array_position(F.col("_names"), F.lit(f.name)).cast("int") for f in schema.fields]).alias("_idx"))
 
 
@@ -42,8 +43,12 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return body.where(~is_blank("_text")).withColumn("_fields", split_fields("_text"))
 
 
-def judged_lines(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -> DataFrame:
-    """Every non-blank data line with its typed fields and ``reason`` (null when good)."""
+def judged_lines(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA, any_header: bool = False) -> DataFrame:
+    """Every non-blank data line with its typed fields and ``reason`` (null when good).
+
+    A line has as many fields as declared or, with ``any_header``, as many as its file's
+    header, which may leave out columns, add others and order them as it likes.
+    """
     data = _data_lines(lines)
     # One small row per file, so adaptive execution broadcasts it; the header
     # is resolved to positions once per file, not once per line.
@@ -52,8 +57,10 @@ def judged_lines(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -> Dat
     names = [f.name for f in schema.fields]
     positional = F.array(*[F.lit(i + 1) for i in range(len(names))])
     idx = F.coalesce(F.col("_idx"), positional)
+    declared = F.lit(len(names))
     raw = joined.select(
-        "file_name", "line_no", "line", F.size("_fields").alias("_n"),
+        "file_name", "line_no", "line",
+        (F.size("_fields") != (F.coalesce("_width", declared) if any_header else declared)).alias("_uneven"),
         *[F.when(idx[i] > 0, F.try_element_at(F.col("_fields"), idx[i])).alias(f"_r{i}")
           for i in range(len(names))])
     bad_number = F.lit(False)
@@ -64,10 +71,13 @@ def judged_lines(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -> Dat
             value = strict_int(text)
             bad_number = bad_number | (text.isNotNull() & (text != "") & value.isNull())
             typed.append(value.alias(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
+            bad_number = bad_number | ((text != "") & ~text.rlike(_DECIMAL_RE))
+            typed.append(text.try_cast("double").alias(f.name))
         else:
             typed.append(text.cast(f.dataType).alias(f.name))
-    reason = (F.when(F.col("_n") != len(names), F.lit("field_count"))
-              .when(bad_number, F.lit("number_format")))
+    reason = (F.when(F.col("_uneven"), F.lit("field_count"))
+              .when(F.coalesce(bad_number, F.lit(False)), F.lit("number_format")))
     return raw.select("file_name", "line_no", "line", reason.alias("reason"), *typed)
 
 
@@ -83,12 +93,12 @@ def landing_bad_lines(lines: DataFrame, schema: T.StructType = CONTACT_SCHEMA) -
             .select("file_name", "line_no", "line", "reason"))
 
 
-def store_landing(lines: DataFrame, path: str, schema: T.StructType = CONTACT_SCHEMA) -> None:
+def store_landing(lines: DataFrame, path: str, schema: T.StructType = CONTACT_SCHEMA, any_header: bool = False) -> None:
     """Judge every line once and write a records table and a quarantine table below ``path``.
 
     Both come from one write: good lines go to ``is_bad=false``, bad ones to ``is_bad=true``.
     """
-    judged_lines(lines, schema).withColumn("is_bad", F.col("reason").isNotNull()).write.partitionBy("is_bad").parquet(path)
+    judged_lines(lines, schema, any_header).withColumn("is_bad", F.col("reason").isNotNull()).write.partitionBy("is_bad").parquet(path)
 
 
 def _stored_lines(spark: SparkSession, path: str, schema: T.StructType, bad: bool) -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -42,7 +42,6 @@ log = logging.getLogger(__name__)
 PROGRESS_TABLE = "ingest_progress"
 #: What ``after_write`` is told in place of a table when all writes of a batch show.
 BATCH_ENDED = "batch ended"
-RAW_SCHEMA = CONTACT_SCHEMA
 _BATCH_ID = T.StructType([T.StructField("batch_id", T.LongType(), True)])
 
 
@@ -54,6 +53,8 @@ class IngestJob:
     checkpoint: str
     reset_on_first_batch: bool = True
     after_write: Callable[[int, str], None] | None = None
+    #: Fields of a message. Those that a message lacks are null, so columns can be added while older messages are read.
+    schema: T.StructType = field(default_factory=lambda: CONTACT_SCHEMA)
 
     def _written(self, batch_id: int, table: str) -> None:
         if self.after_write is not None:
@@ -74,7 +75,7 @@ class IngestJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         reset = self.reset_on_first_batch and batch_id == 0
         batch_id += self._first_batch_id()
-        decoded = decode_messages(batch, CONTACT_SCHEMA, keep=()).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(batch, self.schema, keep=()).persist(StorageLevel.MEMORY_AND_DISK)
         partials = None
         try:
             self.store.replace_batch(decoded, RAW_TABLE, batch_id, reset=reset)
@@ -117,7 +118,7 @@ class IngestJob:
         return query
 
     def raw_table(self) -> DataFrame:
-        return self.store.read(RAW_TABLE, RAW_SCHEMA)
+        return self.store.read(RAW_TABLE, self.schema)
 
     def log_table(self, name: str) -> DataFrame:
         return self.store.read(name, LOG_SCHEMAS[name])

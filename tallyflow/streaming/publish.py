@@ -22,10 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.codec import json_encode
-from ..operators.numbering import CHUNK_SIZE, chunk_id, dense_row_id
+from ..functions.codec import corrupt_flag, json_encode
+from ..operators.messages import decode_messages
+from ..operators.numbering import CHUNK_SIZE, bucket_offsets, chunk_id, dense_row_id
 from ..schemas import CONTACT_FIELDS
 from ..sources.transport import FolderTopic, KafkaTopic, _fs_exists
+from ..sources.versions import VersionedStore
 
 log = logging.getLogger(__name__)
 
@@ -135,3 +137,43 @@ class ChunkPublisher:
     def published(self) -> DataFrame:
         """Messages on the topic: chunk_id (null where the topic doesn't keep it) and value as text."""
         return self.topic.held(self.spark, "chunk_id").select("chunk_id", F.col("value").cast("string").alias("value"))
+
+
+class UploadNumbers:
+    """Row ids that continue from one upload to the next.
+
+    An index below ``path`` keeps how many rows each file of an upload has in each bucket of
+    line numbers, and the id of the bucket's first row. A new upload starts after the last id
+    in the index, so earlier records aren't read; an upload numbered before gets the same ids.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.store = VersionedStore(spark, path)
+
+    def number(self, records: DataFrame, upload: str, group: str, seq: str) -> DataFrame:
+        """``records`` of one upload with their ``row_id``, in order of (group, seq)."""
+        now, offsets = self.store.version(), bucket_offsets(records, group, seq)
+        if upload not in now.notes:
+            table = f"rows-{len(now.notes)}"
+            # One row for each upload: where the next one starts.
+            after = "next_id bigint"
+            last = now.read("next", self.store.spark.createDataFrame([], after).schema).agg(F.max("next_id")).first()[0] or 0
+            self.store.overwrite(offsets.withColumn("_start", F.col("_start") + last), table)
+            end = offsets.agg(F.coalesce(F.max(F.col("_start") + F.col("_n")), F.lit(0)) + last)
+            self.store.append(end.toDF("next_id"), "next")
+            now = self.store.commit(**{upload: len(now.notes)})
+        return dense_row_id(records, group, seq, offsets=now.read(f"rows-{now.notes[upload]}", offsets.schema))
+
+
+def lost_messages(records: DataFrame, messages: DataFrame, fields: Sequence[str] = tuple(CONTACT_FIELDS)) -> DataFrame:
+    """A null key and the JSON value of every record that ``messages`` hold less often than ``records`` do.
+
+    Records are equal if all ``fields`` are, null being a value. Messages that can't be
+    fully decoded hold none. One row for each time that a record is lacking.
+    """
+    whole = messages.where((F.length("value") > 0) & ~corrupt_flag("value"))
+    landed = records.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
+    sent = decode_messages(whole, keep=()).groupBy(*fields).agg((-F.count(F.lit(1))).alias("_n"))
+    lacking = landed.unionByName(sent).groupBy(*fields).agg(F.sum("_n").cast("int").alias("_n")).where("_n > 0")
+    return lacking.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(
+        F.lit(None).cast("string").alias("key"), json_encode(list(fields)).alias("value"))

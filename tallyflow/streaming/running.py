@@ -74,11 +74,15 @@ def backlog_accounting(messages: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
 
 
+def start_to_files(stream: DataFrame, result_path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Append all available messages of a stream to Parquet files (exactly once through the sink's metadata log)."""
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return (writer.queryName(name) if name else writer).trigger(availableNow=True).start(result_path)
+
+
 def run_to_files(stream: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream to Parquet files (exactly once through the sink's metadata log)."""
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(result_path))
+    """``start_to_files``, and wait until all messages are read."""
+    query = start_to_files(stream, result_path, checkpoint)
     query.awaitTermination()
     return query
 
