@@ -13,7 +13,7 @@ the documents then learn from all labelled texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +28,12 @@ from tallyflow.llm.words import code_points, runs, split_words
 ORDER, SHARED_ORDER, BITS = 7, 5, 5
 DISCOUNT = 0.75
 FEATURES = ["mean", "first", "second"]
-#: Counts of a gram: in the texts of each class, in those of them that the curve is fitted on, and in all texts.
+#: Counts of a gram: in the texts of each class, and in those of them that the curve is fitted on.
 CLASSES = ("ordinary", "toxic", "curve_ordinary", "curve_toxic")
-COUNTS = (*CLASSES, "total")
+#: Grams that a task adds up before it hands them on.
+HELD_GRAMS = 4_000_000
+#: Bits that mark documents with a label.
+LABEL_BITS = 1 << 26
 #: Words with more letters count as if they had so many; else long codes and addresses would add up to anything.
 LONGEST_WORD = 12
 #: Documents of each class that the curve is fitted on, a quarter of the class at most.
@@ -55,36 +58,66 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, firsts
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """Counts of grams in ``docs`` (text, toxic, for_curve): short ones of all rows, long ones of rows with a label.
+def _added(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``grams``, ascending, and the sums of their rows of ``counts``."""
+    found, place = np.unique(grams, return_inverse=True)
+    return found, np.column_stack([np.bincount(place, c, len(found)).astype(np.int64) for c in counts.T])
 
-    A ``long`` gram has the counts of ``CLASSES``, a short one ``total``. There are at
-    most 2 ** 25 short grams, however large the corpus.
+
+def count_grams(texts: DataFrame, names: Sequence[str], order: int) -> DataFrame:
+    """How often grams of ``order`` letters stand in ``texts`` (text, place), one column for each of ``names``.
+
+    ``place`` says which column a text counts for. A task adds up its counts before it hands them on.
     """
 
-    def table(grams: np.ndarray, long: bool, **counts: np.ndarray) -> pa.RecordBatch:
-        found, place = np.unique(grams, return_inverse=True)
-        sums = {n: np.bincount(place, counts[n], len(found)) if n in counts else np.zeros(len(found)) for n in COUNTS}
-        return pa.RecordBatch.from_pydict({"long": np.full(len(found), long), "gram": found,
-                                           **{n: x.astype(np.int64) for n, x in sums.items()}})
+    def table(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, counts.T)], ["gram", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for row, texts in runs(batch["text"]):
-                words, firsts, distinct = split_words(texts)
-                labels = pc.fill_null(batch["place"][row:row + len(texts)], -1).to_numpy()
-                label = np.repeat(labels, np.diff(np.r_[firsts, len(words)]))
+            for row, some in runs(batch["text"]):
+                words, firsts, distinct = split_words(some)
+                place = np.repeat(batch["place"][row:row + len(some)].to_numpy(), np.diff(np.r_[firsts, len(words)]))
+                often = np.bincount(place * len(distinct) + words, minlength=len(names) * len(distinct))
                 grams, begin = word_grams(distinct)
-                sizes = np.diff(np.r_[begin, len(grams)])
-                count_words = lambda some: np.repeat(np.bincount(some, minlength=len(distinct)), sizes)
-                yield table(grams & (1 << BITS * SHARED_ORDER) - 1, False, total=count_words(words))
-                known = count_words(words[label >= 0]) > 0
-                yield table(grams[known], True, **{n: count_words(words[label == k])[known] for k, n in enumerate(CLASSES)})
+                counts = np.repeat(often.reshape(len(names), -1).T, np.diff(np.r_[begin, len(grams)]), axis=0)
+                held.append(_added(grams & (1 << BITS * order) - 1, counts))
+                size += len(held[-1][0])
+                if size > HELD_GRAMS:
+                    held = [_added(*(np.concatenate(x) for x in zip(*held)))]
+                    size = len(held[0][0])
+                    if size > HELD_GRAMS / 2:
+                        yield table(*held.pop())
+                        size = 0
+        if held:
+            yield table(*_added(*(np.concatenate(x) for x in zip(*held))))
+
+    counted = texts.mapInArrow(count, "gram long, " + ", ".join(f"{n} long" for n in names))
+    return counted.groupBy("gram").agg(*(F.sum(n).alias(n) for n in names))
+
+
+def labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) joined with ``known``, one row per doc_id with a label.
+
+    A bitmap of fixed size tells most texts without a label before any text is shuffled. The
+    plan is the same at every size, so what is shuffled grows with the labelled texts only.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(LABEL_BITS)).alias("slot")
+    marked = known.select(slot).groupBy(F.expr("slot div 32768").alias("page")).agg(
+        F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).collect()
+    bits = np.zeros(LABEL_BITS // 8, np.uint8)
+    for page, found in marked:
+        bits[page * 4096:(page + 1) * 4096] = np.frombuffer(found, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def maybe_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["slot"].to_numpy()
+            yield batch.filter(pa.array(shared.value[at >> 3] >> (at & 7) & 1 > 0)).select(["doc_id", "text"])
 
-    place = F.col("toxic").cast("int") + F.when(F.col("for_curve"), 2).otherwise(0)
-    counted = docs.select("text", place.alias("place")).mapInArrow(
-        count, "long boolean, gram long, " + ", ".join(f"{n} long" for n in COUNTS))
-    return counted.groupBy("long", "gram").agg(*(F.sum(n).alias(n) for n in COUNTS))
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text", slot)
+    return rows.mapInArrow(maybe_labelled, "doc_id long, text string").join(known.hint("merge"), "doc_id")
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
@@ -208,8 +241,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
         drawn = known.where(F.col("toxic") == k).select("draw").orderBy("draw").limit(min(CURVE_DOCUMENTS, -(-n // 4)))
         for_curve |= (F.col("toxic") == k) & (F.col("draw") <= drawn.agg(F.max("draw")).first()[0])
     known = known.select("doc_id", "toxic", for_curve.alias("for_curve"))
-    # Without a hint, texts stay where they are as long as the labels are small enough to be sent to them.
-    grams = stored(count_grams(docs.select("doc_id", "text").join(known, "doc_id", "left")), "grams")
+    place = F.col("toxic") + F.when(F.col("for_curve"), 2).otherwise(0)
+    # There are at most 2 ** 25 short grams, however large the corpus.
+    all_grams = count_grams(docs.select("text", F.lit(0).alias("place")), ["total"], SHARED_ORDER)
+    class_grams = count_grams(labelled_texts(docs, known).select("text", place.alias("place")), CLASSES, ORDER)
 
     def counts(rows: DataFrame, *names: str) -> list[np.ndarray]:
         """Columns of ``rows`` in ascending order of their first one."""
@@ -217,8 +252,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
         order = pc.sort_indices(table[names[0]])
         return [table[n].take(order).to_numpy() for n in names]
 
-    short = counts(grams.where("not long"), "gram", "total")
-    long, ordinary, toxic, curve_ordinary, curve_toxic = counts(grams.where("long"), "gram", *CLASSES)
+    short = counts(all_grams, "gram", "total")
+    long, ordinary, toxic, curve_ordinary, curve_toxic = counts(class_grams, "gram", *CLASSES)
     if len(sizes) > 1:
         sample = docs.select("doc_id", "text").join(F.broadcast(known.where("for_curve").select("doc_id")), "doc_id")
         seen = likelihood_ratios(sample, fit(*short, long, toxic, ordinary))
