@@ -101,7 +101,9 @@ class _Page(HTMLParser):
         if tag not in ("html", "body"):
             for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
                 words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
-                names |= set(words) if not DENIED & set(words) else set()
+                # Longer names of an article mostly tell its topics.
+                told = tag not in MAIN or len(words) < 2 or words[0] in COMMENT_NAMES
+                names |= set(words) if told and not DENIED & set(words) else set()
         self.parent.append(self.open[-1][1])
         self.kind.append(attrs.get("role") or tag)
         self.names.append(names)

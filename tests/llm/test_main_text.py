@@ -36,6 +36,12 @@ def test_boilerplate_around_and_within_the_article_goes():
     assert main_text(page) == f"A new bridge\n{PROSE}\nYes.\none\ntwo\n“Fine” & good"
 
 
+def test_topics_in_the_class_of_an_article_are_no_adverts():
+    page = f"""<article class="post tag-cookies category-advertising"><p>{PROSE}</p></article>
+      <article class="promo"><p>{PROSE} Buy.</p></article><article class="comment-item"><p>{PROSE} First!</p></article>"""
+    assert main_text(page) == PROSE
+
+
 def test_pages_without_article_elements():
     page = f"""<div id="menu"><a href=1>Start</a> <a href=2>News</a></div>
       <div id="wrap"><div class="post-content"><h2>Bridge</h2><p>{PROSE}</p><p>Short.</p><p>{PROSE}</p></div></div>
