@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..schemas import TABLE_SCHEMAS
 
@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table of ``schema`` without rows, which Spark reads without starting a task."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def csv_scan(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None) -> DataFrame:
     """A CSV file or folder with a header row; types inferred unless ``schema`` is given."""
     reader = spark.read.option("header", "true").option("sep", sep)

@@ -20,12 +20,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.codec import corrupt_flag, json_encode
 from ..operators.messages import decode_messages
 from ..operators.numbering import CHUNK_SIZE, bucket_offsets, chunk_id, dense_row_id
 from ..schemas import CONTACT_FIELDS
+from ..sources.tables import no_rows
 from ..sources.transport import FolderTopic, KafkaTopic, _fs_exists
 from ..sources.versions import VersionedStore
 
@@ -46,8 +47,8 @@ def chunked_messages(records: DataFrame, group: str, seq: str,
 
 
 #: Chunks sent, and the first and last chunk of each wave begun.
-PROGRESS_SCHEMA = "chunk_id bigint, n_messages bigint"
-BEGUN_SCHEMA = "first bigint, last bigint"
+PROGRESS_SCHEMA = T.StructType([T.StructField("chunk_id", T.LongType()), T.StructField("n_messages", T.LongType())])
+BEGUN_SCHEMA = T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
 
 
 @dataclass
@@ -87,8 +88,8 @@ class ChunkPublisher:
     def _staged(self) -> DataFrame:
         return self.spark.read.parquet(self.staged_path)
 
-    def _stored(self, path: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path) if _fs_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+    def _stored(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path) if _fs_exists(self.spark, path) else no_rows(self.spark, schema)
 
     def next_wave(self, size: int = CHUNK_SIZE) -> tuple[int, int, int] | None:
         """First chunk, last chunk and messages of the wave to send now, or None when all are sent.
@@ -102,7 +103,8 @@ class ChunkPublisher:
         begun = self._stored(self.begun_path, BEGUN_SCHEMA).where(F.col("first") == first).agg(F.max("last")).first()[0]
         last = min(first + int(self.chunks_per_write), chunks) - 1 if begun is None else begun
         if begun is None:
-            self.spark.createDataFrame([(first, last)], BEGUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.begun_path)
+            bounds = [F.lit(x).cast("bigint").alias(n) for x, n in ((first, "first"), (last, "last"))]
+            self.spark.range(0, 1, numPartitions=1).select(*bounds).write.mode("append").parquet(self.begun_path)
         return first, last, min(n, (last + 1) * size) - first * size
 
     def send(self, first: int, last: int) -> None:
@@ -156,8 +158,8 @@ class UploadNumbers:
         if upload not in now.notes:
             table = f"rows-{len(now.notes)}"
             # One row for each upload: where the next one starts.
-            after = "next_id bigint"
-            last = now.read("next", self.store.spark.createDataFrame([], after).schema).agg(F.max("next_id")).first()[0] or 0
+            after = T.StructType([T.StructField("next_id", T.LongType())])
+            last = now.read("next", after).agg(F.max("next_id")).first()[0] or 0
             self.store.overwrite(offsets.withColumn("_start", F.col("_start") + last), table)
             end = offsets.agg(F.coalesce(F.max(F.col("_start") + F.col("_n")), F.lit(0)) + last)
             self.store.append(end.toDF("next_id"), "next")

@@ -8,7 +8,7 @@ message changes only the summary of its own day.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.messages import decode_messages
@@ -19,7 +19,9 @@ DAYS = "day_summaries"
 LAST_BATCH = "last_stream_batch"
 #: Size of the distinct sketch (standard error 0.8%) and of the duration sketch (rank error about 0.2%).
 DISTINCT_BITS, DURATION_SIZE = 14, 2000
-SCHEMA = "batch_id bigint, n_messages bigint, distinct binary, n_durations bigint, durations binary"
+SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("n_messages", T.LongType()), T.StructField("distinct", T.BinaryType()),
+    T.StructField("n_durations", T.LongType()), T.StructField("durations", T.BinaryType())])
 
 
 def _merged(days: DataFrame) -> DataFrame:
@@ -42,15 +44,13 @@ def summarise(messages: DataFrame) -> DataFrame:
 
 def run_summaries(messages: DataFrame, store: VersionedStore, checkpoint: str) -> StreamingQuery:
     """Add all available messages of a stream to the stored summaries; a batch that runs again adds nothing."""
-    schema = messages.sparkSession.createDataFrame([], SCHEMA).schema
-
     def add(batch: DataFrame, batch_id: int) -> None:
         now = store.version()
         if batch_id <= now.notes.get(LAST_BATCH, -1):
             return
         new = summarise(batch).persist(StorageLevel.MEMORY_AND_DISK)
         days = {r[0] for r in new.select("batch_id").collect()}
-        old = now.read(DAYS, schema, [p for p in now.tables.get(DAYS, []) if batch_of(p) in days])
+        old = now.read(DAYS, SCHEMA, [p for p in now.tables.get(DAYS, []) if batch_of(p) in days])
         store.replace_batch(_merged(old.unionByName(new)), DAYS)
         store.commit(**{LAST_BATCH: batch_id})
         new.unpersist()
@@ -66,7 +66,7 @@ def rolling_profile(version: Version, days: int = 30) -> DataFrame:
 
     Each day hands its summary to the days that it counts for. ``median_duration`` is null without durations.
     """
-    stored = version.read(DAYS, version.spark.createDataFrame([], SCHEMA).schema)
+    stored = version.read(DAYS, SCHEMA)
     handed = stored.withColumn("own", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     spans = _merged(handed.withColumn("batch_id", F.col("batch_id") + F.col("own"))).join(
         stored.select("batch_id"), "batch_id", "left_semi")
