@@ -47,9 +47,3 @@ def strict_int(text: str | Column) -> Column:
     """The text as a 32-bit int when it is an optionally signed decimal integer in range."""
     col = F.col(text) if isinstance(text, str) else text
     return F.when(col.rlike(_SIGNED_INT), col.try_cast("int"))
-
-
-def valid_int_text(text: str | Column) -> Column:
-    """True for null or empty text, or text that ``strict_int`` accepts."""
-    col = F.col(text) if isinstance(text, str) else text
-    return col.isNull() | (col == "") | strict_int(col).isNotNull()

@@ -11,13 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from ..functions.codec import corrupt_flag, decode_binary_value, json_encode, value_text
-from ..schemas import CONTACT_FIELDS, CONTACT_SCHEMA
-
-
-def message_envelope(df: DataFrame, columns: Sequence[str] = tuple(CONTACT_FIELDS)) -> DataFrame:
-    """Pair each row's JSON object (null fields left out) with a null string key."""
-    return df.select(F.lit(None).cast("string").alias("key"), json_encode(list(columns)).alias("value"))
+from ..functions.codec import corrupt_flag, decode_binary_value, value_text
+from ..schemas import CONTACT_SCHEMA
 
 
 def decode_value(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

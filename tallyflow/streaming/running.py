@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.codec import outcome_flag, ratio, value_text
-from ..operators.messages import decode_messages
+from ..functions.codec import outcome_flag, ratio
+from ..operators.messages import decode_messages, decode_value
 from ..schemas import NO, OUTCOME, YES
 from ..sources.versions import VersionedStore
 
@@ -89,5 +89,5 @@ def run_to_files(stream: DataFrame, result_path: str, checkpoint: str) -> Stream
 
 def message_text(messages: DataFrame) -> DataFrame:
     """Position and value text of each message; key and other metadata dropped."""
-    return messages.select("partition", "offset", value_text("value").alias("value_text"))
+    return decode_value(messages, keep=("partition", "offset"))
 
