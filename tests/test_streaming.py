@@ -91,7 +91,7 @@ def test_running_state_survives_restart(spark, odd_dir):
     more.append(read_table(spark, odd_dir, "topic_messages"), "1", num_files=2)
     agg = running.running_rate(topic.stream(max_files_per_trigger=2))
     running.run_complete(agg, f"{root}/result", f"{root}/ck")
-    got = spark.read.parquet(f"{root}/result")
+    got = running.read_result(agg, f"{root}/result")
     decoded = decode_messages(read_table(spark, odd_dir, "topic_messages"), keep=())
     want = metrics.rate_by(decoded.unionAll(decoded), "contact").select("contact", "total", "yes_count")
     assert _same(got.select("contact", "total", "yes_count"), want)

@@ -14,7 +14,7 @@ from tallyflow.session import work_dir
 from tallyflow.sources import landing
 from tallyflow.sources.tables import read_table
 from tallyflow.sources.transport import FolderTopic
-from tallyflow.streaming.running import run_complete
+from tallyflow.streaming.running import read_result, run_complete
 from tallyflow.streaming.trend import running_days, with_last_days
 
 from fixtures import golden_df
@@ -68,8 +68,9 @@ def test_trend_sums_calendar_days(spark):
         first = int(datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc).timestamp())
         topic.append(rows.select(F.timestamp_seconds(F.col("d") * 86400 + first + 86399).alias("timestamp"),
                                  F.col("v").cast("binary").alias("value")), str(i), num_files=1)
-    run_complete(running_days(topic.stream(max_files_per_trigger=1)), f"{root}/days", f"{root}/checkpoint")
-    got = {(r["day"] - start).days: tuple(r)[1:] for r in with_last_days(spark.read.parquet(f"{root}/days")).collect()}
+    days = running_days(topic.stream(max_files_per_trigger=1))
+    run_complete(days, f"{root}/days", f"{root}/checkpoint")
+    got = {(r["day"] - start).days: tuple(r)[1:] for r in with_last_days(read_result(days, f"{root}/days")).collect()}
     assert got == {0: (3, 2, 2 / 3, 3, 2, 2 / 3), 5: (1, 1, 1.0, 4, 3, 3 / 4), 6: (1, 0, 0.0, 5, 3, 3 / 5),
                    7: (1, 1, 1.0, 3, 2, 2 / 3), 20: (1, 0, 0.0, 1, 0, 0.0)}
 
