@@ -27,7 +27,7 @@ from tallyflow.llm.scratch import stored
 from tallyflow.llm.tokens import ragged
 
 #: Bytes of text that are aligned together, and distinct pieces remembered by a worker.
-BLOCK_BYTES, REMEMBERED_PIECES = 1 << 23, 1_000_000
+BLOCK_BYTES, REMEMBERED_PIECES = 1 << 22, 700_000
 #: A space at an end of the text or beside other white space.
 _UNCUT = r"^ | $|\s | \s"
 #: An id pair as one number.
