@@ -5,36 +5,40 @@ target is a fraction of its documents. For it each document draws an exponential
 scaled by its quality weight, and documents are taken in ascending order of their keys
 until the words reach the budget. The order comes from the data alone, so reruns agree.
 
-The prefix sums need no source's documents in one task: sizes are summed over narrow
-ranges of keys, and only the range where the budget ends is sorted row by row.
+The prefix sums need no source's documents in one task: sizes are summed over ranges
+of keys, the range where the budget ends is cut into ranges again, and only when few
+documents are left there are they sorted row by row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tallyflow.llm.scratch import aside, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_EPOCHS = 3
+#: Ranges into which a span of keys is cut at a time.
 KEY_RANGES = 4096
+#: Documents of a source that one task puts in order.
+SORTED_ROWS = 10_000
 PLAN = "source string, source_size long, target double, epochs int, last_key double, last_hash long, closing long"
 
 
 def quality_weight(text: Column) -> Column:
-    """Share of letters and white space in a text, from 0.05 to 1: prose weighs more than symbols."""
-    other = F.length(F.regexp_replace(text, r"[\p{L}\s]+", ""))
+    """Share of letters, their marks and white space in a text, from 0.05 to 1: prose weighs more than symbols."""
+    other = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\s]+", ""))
     return F.greatest(F.lit(0.05), 1 - other / F.greatest(F.length(text), F.lit(1)))
 
 
 def _keyed(docs: DataFrame, weight: Column | None = None) -> DataFrame:
-    """``docs`` with ``_size`` (words), ``_hash`` and ``_key``, the exponential key brought into 0..1."""
+    """``docs`` with ``_size`` (words), ``_hash`` and the exponential ``_key``; without a positive weight the key is huge."""
     text = F.coalesce("text", F.lit(""))
     uniform = (F.shiftrightunsigned("_hash", 11) + 0.5) / float(1 << 53)
     return (docs.withColumn("_size", F.regexp_count(text, F.lit(WORD)).cast("long"))
             .withColumn("_hash", F.xxhash64("doc_id", "text"))
-            .withColumn("_key", 1 - F.pow(uniform, 1 / (weight if weight is not None else quality_weight(text)))))
+            .withColumn("_key", -F.log(uniform) / F.greatest(F.lit(1e-9), weight if weight is not None else quality_weight(text))))
 
 
 def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS,
@@ -56,6 +60,40 @@ def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS,
     return found
 
 
+def _of_source(keyed: DataFrame, rows: list[tuple], columns: str) -> DataFrame:
+    """``keyed`` with further ``columns``, given by one row per source that starts with the source's name."""
+    more = keyed.sparkSession.createDataFrame(rows, f"_source string, {columns}")
+    return keyed.join(more, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+
+def last_within(keyed: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, tuple[float, int, int]]:
+    """Key and hash of the last document of each source within its budget of words, and the words up to there.
+
+    A budget is less than the source's size. If even the first document exceeds it,
+    the result lies before that document.
+    """
+    spans = {r["source"]: (r["low"], r["high"], 0, r["rows"]) for r in keyed.groupBy("source").agg(
+        F.min("_key").alias("low"), F.max("_key").alias("high"), F.count("_key").alias("rows")).collect() if r["source"] in budgets}
+    columns = "_low double, _high double, _before long, _budget double"
+    while wide := [s for s, (low, high, _, rows) in spans.items() if rows > SORTED_ROWS and low < high]:
+        inside = _of_source(keyed, [(s, *spans[s][:3], budgets[s]) for s in wide], columns).where("_key between _low and _high")
+        place = F.floor((F.col("_key") - F.col("_low")) / (F.col("_high") - F.col("_low")) * KEY_RANGES)
+        ranges = inside.groupBy("source", "_before", "_budget", place.alias("_range")).agg(
+            F.sum("_size").alias("_n"), F.min("_key").alias("low"), F.max("_key").alias("high"), F.count("_key").alias("rows"))
+        end = F.col("_before") + F.sum("_n").over(Window.partitionBy("source").orderBy("_range"))
+        cut = ranges.withColumn("_end", end).where("_end > _budget").groupBy("source").agg(
+            F.min_by(F.struct("low", "high", (F.col("_end") - F.col("_n")).alias("before"), "rows"), "_range").alias("cut"))
+        spans |= {r["source"]: tuple(r["cut"]) for r in cut.collect()}
+    inside = _of_source(keyed, [(s, *spans[s][:3], budgets[s]) for s in spans], columns).where("_key between _low and _high")
+    # Repeated rows have one key and hash, and count as one here.
+    different = inside.groupBy("source", "_before", "_budget", "_key", "_hash").agg(F.sum("_size").alias("_n"))
+    end = F.col("_before") + F.sum("_n").over(Window.partitionBy("source").orderBy("_key", "_hash"))
+    last = different.withColumn("_end", end).where("_end <= _budget").groupBy("source").agg(
+        F.max(F.struct("_key", "_hash", "_end")).alias("last"))
+    before_all = {s: (low, -(1 << 63), before) for s, (low, _, before, _) in spans.items()}
+    return before_all | {r["source"]: tuple(r["last"]) for r in last.collect()}
+
+
 def mixing_plan(keyed: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
     """One row per source: its target, complete epochs, and the last key of its fractional selection.
 
@@ -63,40 +101,18 @@ def mixing_plan(keyed: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epoch
     own. ``closing`` is the hash of one more document, that which brings the source
     nearest to its target.
     """
-    spark = keyed.sparkSession
-    ranges = keyed.groupBy("source", F.floor(F.col("_key") * KEY_RANGES).alias("_range")).agg(F.sum("_size").alias("_n"))
-    ranges = stored(ranges, "key-ranges")
-    sizes = {r["source"]: r["n"] for r in ranges.groupBy("source").agg(F.sum("_n").alias("n")).collect()}
+    sizes = {r["source"]: r["n"] for r in keyed.groupBy("source").agg(F.sum("_size").alias("n")).collect()}
     goals = targets(sizes, weights, most_epochs)
     epochs = {s: int(goals[s] // n) if n else 0 for s, n in sizes.items()}
-    budgets = [Row(_source=s, _budget=goals[s] - epochs[s] * n) for s, n in sizes.items()]
-    if not budgets:
-        return spark.createDataFrame([], PLAN)
-    budget = spark.createDataFrame(budgets, "_source string, _budget double")
-
-    up_to = Window.partitionBy("source").orderBy("_range")
-    ends = ranges.withColumn("_end", F.sum("_n").over(up_to)).join(budget, F.col("source").eqNullSafe(F.col("_source")))
-    cuts = (ends.where("_end > _budget").groupBy("source", "_budget")
-            .agg(F.min(F.struct("_range", (F.col("_end") - F.col("_n")).alias("before"))).alias("_cut"))
-            .select("source", "_budget", "_cut.*").collect())
-    cut = spark.createDataFrame(cuts, "_source string, _budget double, _cut long, _before long")
-    placed = keyed.join(cut, F.col("source").eqNullSafe(F.col("_source"))).where(F.floor(F.col("_key") * KEY_RANGES) >= F.col("_cut"))
-    # Only rows of the range where the budget ends are put in order.
-    inside = placed.where(F.floor(F.col("_key") * KEY_RANGES) == F.col("_cut"))
-    in_order = Window.partitionBy("source").orderBy("_key", "_hash")
-    running = inside.withColumn("_sum", F.col("_before") + F.sum("_size").over(in_order))
-    last = {r["source"]: r for r in running.where("_sum <= _budget").groupBy("source").agg(
-        F.max(F.struct("_key", "_hash", "_sum")).alias("last")).collect()}
-    stops = {s: tuple(last[s]["last"]) if s in last else (first / KEY_RANGES, -(1 << 63), before)
-             for s, _, first, before in cuts}
-    gaps = spark.createDataFrame([(s, *stops[s][:2], float(goals[s] - epochs[s] * sizes[s] - stops[s][2])) for s in stops],
-                                 "_source string, _last double, _last_hash long, _gap double")
-    beyond = keyed.join(gaps, F.col("source").eqNullSafe(F.col("_source"))).where(
+    budgets = {s: goals[s] - epochs[s] * n for s, n in sizes.items() if n}
+    stops = last_within(keyed, budgets) if budgets else {}
+    gaps = [(s, key, hash_, budgets[s] - words) for s, (key, hash_, words) in stops.items()]
+    beyond = _of_source(keyed, gaps, "_last double, _last_hash long, _gap double").where(
         "struct(_key, _hash) > struct(_last, _last_hash) and abs(_size - _gap) < _gap")
     closing = {r["source"]: r["c"]["_hash"] for r in beyond.groupBy("source").agg(
         F.min(F.struct(F.abs(F.col("_size") - F.col("_gap")).alias("_off"), "_key", "_hash")).alias("c")).collect()}
-    return spark.createDataFrame(
-        [(s, n, goals[s], epochs[s], *stops.get(s, (2.0, 0))[:2], closing.get(s)) for s, n in sizes.items()], PLAN)
+    return keyed.sparkSession.createDataFrame(
+        [(s, n, goals[s], epochs[s], *stops.get(s, (float("inf"), 0))[:2], closing.get(s)) for s, n in sizes.items()], PLAN)
 
 
 def _copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
@@ -120,7 +136,11 @@ def mix_sources(docs: DataFrame, weight: Column | None = None) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weight: Column | None = None) -> DataFrame:
-    """``docs`` as the mix has them: each document as many times as it is taken."""
+    """``docs`` as the mix has them: each document as many times as it is taken.
+
+    Documents without words add nothing to a mix measured in words and are left out;
+    other rows, columns and nulls are treated as by ``mix_sources``.
+    """
     docs, restore = aside(docs, ("doc_id", "source", "text"))
     keyed = _keyed(docs, weight)
     plan = mixing_plan(stored(keyed.select("source", "_size", "_hash", "_key"), "sizes"))
