@@ -3,10 +3,10 @@
 Documents longer than a sequence are cut into full pieces and one shorter first
 piece. What matters for packing is then only how many pieces have each length, a
 table of at most ``capacity`` rows. ``plan`` works on those counts: for the longest
-length left it looks up which single length, pair or triple of lengths fills the
-rest of the sequence exactly, and uses that combination as often as the counts
-allow; lengths without such a complement are packed best-fit, longest first. Each
-piece then finds its place by its rank among the pieces of its length.
+length left it looks up, in an index of sums, which single length, pair or triple of
+lengths fills the rest of the sequence exactly, and uses that combination as often as
+the counts allow; lengths without such a complement are packed best-fit, longest
+first. Each piece then finds its place by its rank among the pieces of its length.
 """
 
 from __future__ import annotations
@@ -63,28 +63,54 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     return rows.mapInArrow(cut, f"{PIECES}, block int, rank long")
 
 
-def _complement(counts: np.ndarray, length: int, capacity: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that fill a sequence beside ``length``, the longest first."""
-    gap = capacity - length
-    left = counts.copy()
-    left[length] -= 1
-    if left[gap]:
-        return (gap,)
+class SumIndex:
+    """Single lengths, pairs and triples by their sum, as long as ``counts`` has pieces for them.
 
-    def pair(total: int) -> tuple[int, int] | None:
-        longer = np.arange(total - 1, (total - 1) // 2, -1)
-        fits = (left[longer] > 0) & (left[total - longer] > (longer * 2 == total))
-        return (int(longer[fits.argmax()]), int(total - longer[fits.argmax()])) if fits.any() else None
+    Counts only fall, so a combination that can't be had any more is taken out for good
+    when a search meets it.
+    """
 
-    if gap > 1 and (two := pair(gap)):
-        return two
-    for longest in np.flatnonzero(left[:max(0, gap - 1)])[::-1]:
-        left[longest] -= 1
-        two = pair(gap - int(longest))
-        left[longest] += 1
-        if two:
-            return (int(longest), *two)
-    return None
+    def __init__(self, counts: np.ndarray):
+        self.counts, self.capacity = counts, len(counts) - 1
+        self.lengths = np.flatnonzero(counts).tolist()
+        self.pairs: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for longer in self.lengths:
+            for shorter in self.lengths:
+                if shorter > longer or longer + shorter >= self.capacity:
+                    break
+                self.pairs[longer + shorter].append((longer, shorter))
+        #: By sum of three: the lengths that a pair completes, filled when a sum is first asked for.
+        self.triples: dict[int, list[int]] = {}
+
+    def _available(self, lengths: tuple[int, ...]) -> bool:
+        return all(self.counts[x] >= lengths.count(x) for x in lengths)
+
+    def _pair(self, total: int, used: tuple[int, ...]) -> tuple[int, int] | None:
+        held = self.pairs.get(total, [])
+        for at in range(len(held) - 1, -1, -1):
+            if not self._available(held[at]):
+                del held[at]
+            elif self._available((*used, *held[at])):
+                return held[at]
+        return None
+
+    def complement(self, length: int) -> tuple[int, ...] | None:
+        """One, two or three lengths that fill a sequence beside ``length``, the longest first."""
+        gap = self.capacity - length
+        if self._available((length, gap)):
+            return (gap,)
+        if two := self._pair(gap, (length,)):
+            return two
+        if gap not in self.triples:
+            self.triples[gap] = [x for x in self.lengths if self.pairs.get(gap - x)]
+        held = self.triples[gap]
+        for at in range(len(held) - 1, -1, -1):
+            longest = held[at]
+            if self._available((length, longest)) and (two := self._pair(gap - longest, (length, longest))):
+                return (longest, *two)
+            if not self.counts[longest] or not self.pairs[gap - longest]:
+                del held[at]
+        return None
 
 
 def plan(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
@@ -97,9 +123,10 @@ def plan(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[
     if counts[capacity]:
         patterns.append(((capacity,), int(counts[capacity])))
         counts[capacity] = 0
+    index = SumIndex(counts)
     for length in range(capacity - 1, 0, -1):
         while counts[length]:
-            found = _complement(counts, length, capacity)
+            found = index.complement(length)
             if not found:
                 rest.append((length, int(counts[length])))
                 counts[length] = 0
