@@ -2,7 +2,7 @@
 
 A byte-level BPE never joins a space to the word before it, so a text may be cut
 in front of its spaces and the parts encoded on their own. Each distinct part of
-an Arrow batch is then encoded once by the ``tokenizers`` library, and the ids of
+a run of texts is then encoded once by the ``tokenizers`` library, and the ids of
 the texts are gathered from those of their parts. Texts where a cut could split a
 run of white space, or that hold something like a special token, are encoded whole.
 """
@@ -19,10 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct parts remembered by a worker between batches; beyond this it starts afresh.
-REMEMBERED_PARTS = 1_000_000
-#: Tokens handed on at a time.
-RUN_TOKENS = 1_000_000
+from tallyflow.llm.words import runs
+
+#: Bytes of distinct parts and their tokens that a worker remembers; beyond this it starts afresh.
+REMEMBERED_BYTES = 1 << 25
+#: Bytes of text encoded at a time.
+TEXT_BYTES = 1 << 24
 _SPACE = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A space with white space before it and white space or the end after it; or the start of a special token.
 _ENCODE_WHOLE = rf"[{_SPACE}] ([{_SPACE}]|$)|<\|"
@@ -76,31 +78,34 @@ class TextEncoder:
 
     def _look_up(self, parts: pa.Array) -> np.ndarray:
         """Where the distinct parts stand among those remembered, after encoding the new ones."""
-        if len(self.parts) > REMEMBERED_PARTS:
+        if self.parts.nbytes + self.values.nbytes > REMEMBERED_BYTES:
             self._forget()
-        at = pc.index_in(parts, value_set=self.parts)
-        if at.null_count:
-            new = parts.filter(pc.is_null(at))
+        at = pc.index_in(parts, value_set=self.parts).fill_null(-1).to_numpy().copy()
+        missing = at < 0
+        if missing.any():
+            new = parts.filter(pa.array(missing))
+            at[missing] = len(self.parts) + np.arange(len(new))
             found = [self._encode(new[i:i + 10_000].to_pylist()) for i in range(0, len(new), 10_000)]
             lengths, values = (np.concatenate([x[k] for x in found], axis=-1) for k in (0, 1))
             self.firsts = np.concatenate([self.firsts, self.values.shape[1] + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.values = np.concatenate([self.values, values], axis=1)
             self.parts = pa.concat_arrays([self.parts, new])
-            at = pc.index_in(parts, value_set=self.parts)
-        return at.to_numpy(zero_copy_only=False)
+        return at
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first row, lengths, values)`` for one run of texts after another (null: empty).
 
         ``lengths`` counts each text's tokens; ``values`` holds their ids in one row.
         With ``spans`` two more rows hold each token's first character and the
-        character after its last, counted from the text's start. A run ends after
-        about ``RUN_TOKENS`` tokens, so that a batch of long texts needs little memory.
+        character after its last, counted from the text's start. Runs are short, so
+        that a batch of long texts needs little memory.
         """
-        if not len(texts):
-            return
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        for row, some in runs(texts, TEXT_BYTES):
+            yield row, *self._run(some)
+
+    def _run(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Lengths and values of a run of texts."""
         whole = pc.match_substring_regex(texts, _ENCODE_WHOLE).to_numpy(zero_copy_only=False)
         cut = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         n_parts = pc.list_value_length(cut).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -113,22 +118,12 @@ class TextEncoder:
         found = self._look_up(pa.concat_arrays([spaced, opening.dictionary]))
         at = found[coded.indices.to_numpy(zero_copy_only=False)]
         at[first] = found[len(spaced) + opening.indices.to_numpy(zero_copy_only=False)]
-        tokens = np.cumsum(np.add.reduceat(self.lengths[at], first))
         chars = None
         if self.spans:
             chars = pc.utf8_length(flat).to_numpy(zero_copy_only=False).astype(np.int64) + 1
             chars[first] -= 1
-        low = 0
-        while low < len(texts):
-            done = tokens[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(tokens, done + RUN_TOKENS)))
-            parts = slice(first[low], first[high] if high < len(texts) else len(at))
-            lengths, values = self._gather(at[parts], first[low:high] - first[low], n_parts[low:high],
-                                           chars[parts] if self.spans else None)
-            if whole[low:high].any():
-                lengths, values = self._with_whole(texts[low:high], whole[low:high], lengths, values)
-            yield low, lengths, values
-            low = high
+        lengths, values = self._gather(at, first, n_parts, chars)
+        return self._with_whole(texts, whole, lengths, values) if whole.any() else (lengths, values)
 
     def _gather(self, at: np.ndarray, first: np.ndarray, n_parts: np.ndarray, chars: np.ndarray | None):
         """Lengths and values of texts from the places of their parts."""

@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 RUN_BYTES = 1 << 22
 
 
-def runs(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """``(first row, texts)`` for runs of about ``RUN_BYTES``, nulls as empty texts."""
+def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """``(first row, texts)`` for runs of about ``size`` bytes, nulls as empty texts."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     low = 0
     while low < len(texts):
-        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + RUN_BYTES)))
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + size)))
         yield low, texts[low:high]
         low = high
 
