@@ -6,8 +6,11 @@ leaves the tables as they were, and readers see the whole change or none of it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ..functions.codec import ratio
@@ -73,12 +76,23 @@ def merge_old_batches(store: VersionedStore, raw_schema: T.StructType = CONTACT_
     return store.commit()
 
 
+@contextmanager
+def _counted(raw: DataFrame) -> Iterator[DataFrame]:
+    """The counts of every batch for all logs, worked out once while they are in use."""
+    partials = partial_logs(raw, by=["batch_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield partials
+    finally:
+        partials.unpersist()
+
+
 def store_batches(store: VersionedStore, rows: DataFrame) -> Version:
     """Store decoded rows with a ``batch_id`` in the raw table, and the counts of every batch in the logs."""
-    store.replace_batch(rows.select(*CONTACT_SCHEMA.names, "batch_id"), RAW_TABLE)
-    partials = partial_logs(rows, by=["batch_id"])
-    for name in LOG_FORMS:
-        store.replace_batch(log_rows(partials, name, F.col("batch_id")), name)
+    new = store.replace_batch(rows.select(*CONTACT_SCHEMA.names, "batch_id"), RAW_TABLE)
+    # Counted from the stored rows, which are decoded already.
+    with _counted(store.pending().read(RAW_TABLE, _RAW_BY_BATCH, new)) as partials:
+        for name in LOG_FORMS:
+            store.replace_batch(log_rows(partials, name, F.col("batch_id")), name)
     return store.commit()
 
 
@@ -89,31 +103,31 @@ def damaged_batches(version: Version) -> list[int | None]:
     up and those worked out from the raw table count down, so only damaged batches keep a rest.
     """
     raw = version.read(RAW_TABLE, _RAW_BY_BATCH)
-    partials = partial_logs(raw, by=["batch_id"])
-    wanted = _union([log_lines(log_rows(partials, n, F.col("batch_id")), n) for n in LOG_FORMS])
-    both = stored_lines(version).withColumn("_sign", F.lit(1)).unionByName(wanted.withColumn("_sign", F.lit(-1)))
     row = F.xxhash64(*(x for n in ("label", "series", "amount", "yes_count") for x in (F.col(n), F.col(n).isNull())))
-    rest = both.groupBy("batch_id", "log").agg(F.sum("_sign").alias("rows"), F.sum(row.cast("decimal(38,0)") * F.col("_sign")).alias("hashes"))
-    # As many ids at most as the version names anyway.
-    return [r[0] for r in rest.where("rows <> 0 or hashes <> 0").select("batch_id").distinct().collect()]
+    with _counted(raw) as partials:
+        wanted = _union([log_lines(log_rows(partials, n, F.col("batch_id")), n) for n in LOG_FORMS])
+        both = stored_lines(version).withColumn("_sign", F.lit(1)).unionByName(wanted.withColumn("_sign", F.lit(-1)))
+        rest = both.groupBy("batch_id", "log").agg(F.sum("_sign").alias("rows"), F.sum(row.cast("decimal(38,0)") * F.col("_sign")).alias("hashes"))
+        # As many ids at most as the version names anyway.
+        return [r[0] for r in rest.where("rows <> 0 or hashes <> 0").select("batch_id").distinct().collect()]
 
 
 def repair_logs(store: VersionedStore) -> Version:
-    """Write the damaged batches of the logs anew from the raw table; all other files stay as they are."""
+    """Write the damaged batches of the logs anew from the raw table; the rows of all others stay as they are."""
     now = store.version()
     damaged = set(damaged_batches(now))
     if not damaged:
         return now
     raw = now.read(RAW_TABLE, _RAW_BY_BATCH, [p for p in now.tables.get(RAW_TABLE, []) if batch_of(p) in damaged])
-    partials = partial_logs(raw, by=["batch_id"])
-    for name in LOG_FORMS:
-        store.replace_parts(log_rows(partials, name, F.col("batch_id")), name,
-                            [p for p in now.tables.get(name, []) if batch_of(p) in damaged])
+    with _counted(raw) as partials:
+        for name in LOG_FORMS:
+            store.replace_parts(log_rows(partials, name, F.col("batch_id")), name,
+                                [p for p in now.tables.get(name, []) if batch_of(p) in damaged])
     return store.commit()
 
 
 def lines_since(before: Version, after: Version) -> DataFrame:
-    """All rows of the logs, ``rewritten`` where ``after`` reads them from files that ``before`` didn't have."""
+    """All rows of the logs, ``rewritten`` where ``after`` reads them from a write that ``before`` didn't have."""
     found = []
     for name, schema in LOG_SCHEMAS.items():
         old = set(before.tables.get(name, []))
@@ -142,7 +156,7 @@ def _figures(log: DataFrame, name: str, sign: int) -> DataFrame:
 def refresh_totals(store: VersionedStore) -> Version:
     """Bring the stored totals of all groups up to the current version of the logs.
 
-    Only files that were added or taken away since the last refresh are read. A batch
+    Only batches that were added or taken away since the last refresh are read. A batch
     written again is both: its old rows, which stay readable, are subtracted. The totals
     are stored together with the version that they hold.
     """
@@ -151,8 +165,8 @@ def refresh_totals(store: VersionedStore) -> Version:
     changes = []
     for name, schema in LOG_SCHEMAS.items():
         new, old = set(now.tables.get(name, [])), set(then.tables.get(name, []))
-        changes += [_figures(now.read(name, schema, sorted(parts)), name, sign)
-                    for parts, sign in ((new - old, 1), (old - new, -1)) if parts]
+        changes += [_figures(version.read(name, schema, sorted(parts)), name, sign)
+                    for version, parts, sign in ((now, new - old, 1), (then, old - new, -1)) if parts]
     if not changes:
         return now
     sums = _union([now.read(TOTALS, TOTALS_SCHEMA), *changes]).groupBy("log", "label", "series").agg(
