@@ -58,7 +58,8 @@ def dense_row_id(df: DataFrame, group: str, seq: str, id_col: str = "row_id",
     returned, and only the buckets that overlap the range are numbered. With stored
     ``offsets`` of these rows (see ``bucket_offsets``) they aren't counted again.
     """
-    if offsets is None:
+    stored = offsets is not None
+    if not stored:
         offsets = bucket_offsets(df, group, seq, bucket_size)
     if id_range is not None:
         lo, hi = id_range
@@ -71,8 +72,14 @@ def dense_row_id(df: DataFrame, group: str, seq: str, id_col: str = "row_id",
     # Equi-join on (group, bucket); the bucket table is small, so adaptive
     # execution broadcasts it once its measured size is under the threshold.
     joined = keyed.join(starts, ["_k", "_none", "_b"])
-    w = Window.partitionBy("_k", "_none", "_b").orderBy(F.col(seq))
+    bucket = ["_k", "_none", "_b"]
+    if stored:
+        # Each bucket has a start of its own, which stands for its group too: the shuffled rows need no more.
+        joined, bucket = joined.drop(group, *bucket), ["_start"]
+    w = Window.partitionBy(*bucket).orderBy(F.col(seq))
     numbered = joined.withColumn(id_col, (F.col("_start") + F.row_number().over(w) - 1).cast("bigint"))
+    if stored:
+        numbered = numbered.join(offsets.select(F.col("_g").alias(group), "_start"), "_start")
     out = numbered.select(*df.columns, id_col)
     if id_range is not None:
         out = out.where((F.col(id_col) >= F.lit(id_range[0])) & (F.col(id_col) < F.lit(id_range[1])))

@@ -47,3 +47,13 @@ def test_global_positions(spark):
     got = [(r["v"], r["k"]) for r in ranked.orderBy("position").collect()]
     assert got == sorted(((r["v"], r["k"]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert sorted(r["position"] for r in ranked.collect()) == list(range(1, df.count() + 1))
+
+
+def test_stored_offsets_number_like_counted_ones_and_shuffle_no_group(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.concat(F.lit("file-"), F.col("id") % 3)).alias("f"),
+                                    (F.col("id") * 7 % 3001).alias("n"))
+    offsets = numbering.bucket_offsets(rows, "f", "n", 1 << 16).localCheckpoint()
+    got = numbering.dense_row_id(rows, "f", "n", offsets=offsets)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, numbering.dense_row_id(rows, "f", "n").collect()))
+    assert got.columns == ["f", "n", "row_id"]
+    assert "hashpartitioning(_start" in got._jdf.queryExecution().executedPlan().toString()
