@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.messages import decode_messages
+from ..operators.messages import decode_to_store
 from ..operators.metrics import LOG_FORMS, log_rows, partial_logs
 from ..schemas import CONTACT_SCHEMA, LOG_SCHEMAS, RAW_TABLE
 from ..sources.sinks import JdbcStore, ParquetStore
@@ -75,7 +75,7 @@ class IngestJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         reset = self.reset_on_first_batch and batch_id == 0
         batch_id += self._first_batch_id()
-        decoded = decode_messages(batch, self.schema, keep=()).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_to_store(batch, self.schema).persist(StorageLevel.MEMORY_AND_DISK)
         partials = None
         try:
             self.store.replace_batch(decoded, RAW_TABLE, batch_id, reset=reset)

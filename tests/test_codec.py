@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F, types as T
 
 from tallyflow.functions.codec import corrupt_flag, decode_binary_value, format_count, json_encode
-from tallyflow.operators.messages import corrupt_messages, decode_messages, dedupe_republished, repeated_values
+from tallyflow.operators.messages import corrupt_messages, decode_messages, decode_to_store, dedupe_republished, repeated_values
 from tallyflow.schemas import CONTACT_FIELDS, CONTACT_SCHEMA, INT_FIELDS
 
 SMALL = T.StructType([T.StructField("age", T.IntegerType()), T.StructField("job", T.StringType()),
@@ -115,3 +115,14 @@ def test_repeated_values_and_dedupe(spark, odd_dir):
     both = msgs.unionByName(msgs.withColumn("topic", F.lit("another")))
     kept = dedupe_republished(both).where(F.length("value") > 0)
     assert kept.count() == kept.select("topic", "value").distinct().count() == 2 * len(counts)
+
+
+def test_rows_decoded_to_be_stored_are_the_same(spark):
+    # Values made up for the test, some of them damaged on purpose.
+    values = [None, b"", b"{}", b"[]", b"null", b'{"age":41,"job":"admin."}', b'{"age":"x","job":1.50}', b'{"job":-7,"deposit":"yes"}',
+              b'{"job":"a"} {"job":"b"}', b'{"job":"a"', b"{'job':'a'}", b'{"job":"\xff"}', b'{"job":{"a":1}}', b'{"job":"5 days","month":12}',
+              b'{"age":99999999999,"job":"-"}', b'{"job":"a"},{"end_of_value":1}', b'{"job":"/x","contact":null}']
+    messages = spark.createDataFrame([(v,) for v in values], "value binary")
+    want, got = decode_messages(messages, keep=()), decode_to_store(messages)
+    assert got.schema == want.schema and list(map(tuple, got.collect())) == list(map(tuple, want.collect()))
+    assert [r["job"] for r in got.collect()][6:8] == ["1.50", "-7"]
