@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..schemas import CONTACT_SCHEMA, LOG_SCHEMAS
-from .tables import jdbc_execute, jdbc_scan, jdbc_table_exists, jdbc_write
+from .tables import jdbc_execute, jdbc_scan, jdbc_table_exists, jdbc_write, no_rows
 from .transport import _fs_exists
 
 
@@ -76,6 +76,11 @@ class ParquetStore:
             return self.spark.createDataFrame([], full).select(*schema.names)
         return self.spark.read.schema(full).parquet(self.path(table)).select(*schema.names)
 
+    def read_batch(self, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote, without a look at the others."""
+        path = f"{self.path(table)}/batch_id={batch_id}"
+        return self.spark.read.schema(schema).parquet(path) if _fs_exists(self.spark, path) else no_rows(self.spark, schema)
+
 
 @dataclass
 class JdbcStore:

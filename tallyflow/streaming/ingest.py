@@ -1,8 +1,9 @@
 """The ingest job: message stream -> raw table + five per-batch partial logs.
 
-Each micro-batch is decoded once and persisted, written unfiltered to the raw
-table, and aggregated into the five partial logs in one grouping-sets pass
-(one shuffle instead of five). Every write is keyed by the batch id:
+Each micro-batch is decoded once, written unfiltered to the raw table, and
+aggregated from there into the five partial logs in one grouping-sets pass
+(one shuffle instead of five). For a database the decoded rows are persisted
+instead of read back. Every write is keyed by the batch id:
 
 * batch 0 of a new checkpoint replaces all six tables (``reset_on_first_batch``),
   so replaying the topic over existing tables never counts anything twice;
@@ -75,12 +76,16 @@ class IngestJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         reset = self.reset_on_first_batch and batch_id == 0
         batch_id += self._first_batch_id()
-        decoded = decode_to_store(batch, self.schema).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_to_store(batch, self.schema)
+        if isinstance(self.store, JdbcStore):
+            decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         partials = None
         try:
             self.store.replace_batch(decoded, RAW_TABLE, batch_id, reset=reset)
             self._written(batch_id, RAW_TABLE)
-            partials = partial_logs(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+            # Reading a few columns of the new files takes less time and memory than keeping all decoded rows.
+            rows = decoded if isinstance(self.store, JdbcStore) else self.store.read_batch(RAW_TABLE, self.schema, batch_id)
+            partials = partial_logs(rows).persist(StorageLevel.MEMORY_AND_DISK)
             bid = F.lit(batch_id)
             for name in LOG_FORMS:
                 self.store.replace_batch(log_rows(partials, name, bid), name, batch_id, reset=reset)

@@ -4,9 +4,12 @@ from tallyflow.operators import metrics, reports
 from tallyflow.operators.messages import decode_messages
 from tallyflow.plans import bank
 from tallyflow.session import work_dir
+from tallyflow.sources.sinks import ParquetStore
 from tallyflow.sources.tables import read_table
 from tallyflow.sources.transport import FolderTopic
+from tallyflow.sources.versions import VersionedStore
 from tallyflow.streaming import running
+from tallyflow.streaming.ingest import IngestJob
 
 
 def _staged(spark, d, files=5):
@@ -114,3 +117,17 @@ def test_stream_dedupe_drops_republished_copies(spark):
     running.run_to_files(out, f"{root}/result", f"{root}/ck")
     got = spark.read.parquet(f"{root}/result")
     assert got.count() == 3 and got.select("value").distinct().count() == 3
+
+
+def test_decoded_rows_are_not_kept_beside_their_files(spark):
+    kept = []
+    rows = spark.createDataFrame([(b'{"job":"admin.","deposit":"yes"}',), (b"",)], "value binary")
+    root = work_dir(spark, "test-kept")
+    for store in (ParquetStore(spark, f"{root}/files"), VersionedStore(spark, f"{root}/versions")):
+        job = IngestJob(store, f"{root}/unused", after_write=lambda b, t: kept.append(spark._jsparkSession.sharedState().cacheManager().isEmpty()))
+        spark.catalog.clearCache()
+        for batch, n in ((rows, 2), (rows.limit(0), 0)):
+            kept.clear()
+            job.process_batch(batch, 7 + n)
+            assert kept[0]
+            assert [r["n"] for r in job.log_table("deposit_by_housing").where(f"batch_id = {7 + n}").selectExpr("coalesce(sum(nb), 0) AS n").collect()] == [n]
