@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.messages import decode_to_store
 from ..operators.metrics import LOG_FORMS, log_rows, partial_logs
 from ..schemas import CONTACT_SCHEMA, LOG_SCHEMAS, RAW_TABLE
+from ..session import settings
 from ..sources.sinks import JdbcStore, ParquetStore
 from ..sources.transport import _fs_exists
 from ..sources.versions import VersionedStore
@@ -41,6 +42,7 @@ from ..sources.versions import VersionedStore
 log = logging.getLogger(__name__)
 
 PROGRESS_TABLE = "ingest_progress"
+TASKS_PER_CORE = 4
 #: What ``after_write`` is told in place of a table when all writes of a batch show.
 BATCH_ENDED = "batch ended"
 _BATCH_ID = T.StructType([T.StructField("batch_id", T.LongType(), True)])
@@ -117,9 +119,15 @@ class IngestJob:
         return writer.start()
 
     def run(self, messages: DataFrame) -> StreamingQuery:
-        """Process every available message, then stop."""
-        query = self.start(messages, available_now=True)
-        query.awaitTermination()
+        """Process every available message, then stop.
+
+        Files of a folder topic are dealt to several tasks a core. With about one each, as Spark
+        has it by default, the few tasks left over decode alone at the end of every batch.
+        """
+        spark = messages.sparkSession
+        with settings(spark, {"spark.sql.files.minPartitionNum": str(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)}):
+            query = self.start(messages, available_now=True)
+            query.awaitTermination()
         return query
 
     def raw_table(self) -> DataFrame:

@@ -131,3 +131,19 @@ def test_decoded_rows_are_not_kept_beside_their_files(spark):
             job.process_batch(batch, 7 + n)
             assert kept[0]
             assert [r["n"] for r in job.log_table("deposit_by_housing").where(f"batch_id = {7 + n}").selectExpr("coalesce(sum(nb), 0) AS n").collect()] == [n]
+
+
+def test_ingest_deals_files_to_more_tasks_than_cores(spark):
+    root = work_dir(spark, "test-tasks")
+    topic = FolderTopic(spark, f"{root}/topic")
+    cores = spark.sparkContext.defaultParallelism
+    topic.append(spark.range(100 * cores).selectExpr("CAST(to_json(struct(id AS age)) AS binary) AS value"), "0", num_files=3 * cores)
+    tasks = []
+
+    class Watched(IngestJob):
+        def process_batch(self, batch, batch_id):
+            tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    Watched(ParquetStore(spark, f"{root}/tables"), f"{root}/ck").run(topic.stream())
+    assert tasks == [3 * cores]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
