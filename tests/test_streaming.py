@@ -147,3 +147,14 @@ def test_ingest_deals_files_to_more_tasks_than_cores(spark):
     Watched(ParquetStore(spark, f"{root}/tables"), f"{root}/ck").run(topic.stream())
     assert tasks == [3 * cores]
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_remembered_messages_are_kept_on_disk(spark):
+    root = work_dir(spark, "test-state")
+    topic = FolderTopic(spark, f"{root}/topic")
+    topic.append(spark.range(40).selectExpr("CAST(CAST(id % 30 AS string) AS binary) AS value"), "0")
+    kept = topic.stream().withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(["value"])
+    query = running.run_to_files(kept, f"{root}/result", f"{root}/ck")
+    state = next(p.stateOperators[0] for p in query.recentProgress if p.stateOperators)
+    assert state.numRowsTotal == 30 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert not [name for name in running.STATE_ON_DISK if spark.conf.get(name, None) is not None]
